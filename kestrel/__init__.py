@@ -5,4 +5,12 @@ paths) so the work runs as Spark jobs: scans, joins, aggregates, windows and,
 where no built-in expression fits, Arrow-batched Python over partitions.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python stages (mapInArrow, applyInPandas) ship their functions by value, so
+# executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["session"]
