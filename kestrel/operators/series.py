@@ -133,41 +133,54 @@ def _partial_moments(by: str, col: str, d: int):
                 s[2] += z.sum(axis=0)
                 s[3] += mf.sum(axis=0)
         for key, (zz, mm, sz, sm) in acc.items():
+            # Every row also carries the group's column sums, so the day means
+            # are known in each merged row without a second aggregate and join.
             yield pa.RecordBatch.from_pydict({
                 by: pa.array([key] * d, pa.string()),
                 "i": pa.array(np.arange(d, dtype=np.int32)),
                 "sxx": pa.array(list(zz), pa.list_(pa.float64())),
                 "nboth": pa.array(list(mm), pa.list_(pa.float64())),
-                "sx": pa.array(sz), "nx": pa.array(sm),
+                "sx": pa.array([sz] * d, pa.list_(pa.float64())),
+                "nx": pa.array([sm] * d, pa.list_(pa.float64())),
             })
     return run
 
 
-def masked_covariance(df: DataFrame, by: str = "measurement", col: str = "values", d: int = N_DAYS) -> DataFrame:
-    """mean_i over rows with day i; cov = sum(x_i x_j)/n_both - mean_i mean_j.
+def covariance_rows(df: DataFrame, by: str = "measurement", col: str = "values", d: int = N_DAYS) -> DataFrame:
+    """Masked covariance as d rows per group: i, mean_i, cov_row[d], n_both_row[d].
 
     Each task accumulates Z'Z, M'M and column sums per group (Z zero-filled
-    values, M the presence mask) and emits d rows per group; a keyed sum of
-    the row arrays merges tasks. Memory per task grows with d^2 only.
+    values, M the presence mask) with one matrix product per Arrow batch and
+    emits d rows per group; a keyed element-wise sum merges the tasks. Task
+    memory grows with d^2 only, never with the number of series.
     """
-    schema = f"{by} string, i int, sxx array<double>, nboth array<double>, sx double, nx double"
+    schema = (f"{by} string, i int, sxx array<double>, nboth array<double>, "
+              "sx array<double>, nx array<double>")
     parts = df.select(by, col).mapInArrow(_partial_moments(by, col, d), schema)
 
     def vsum(c):
         return F.aggregate(F.collect_list(c), F.array_repeat(F.lit(0.0), d),
                            lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
 
-    rows = parts.groupBy(by, "i").agg(vsum("sxx").alias("sxx"), vsum("nboth").alias("nboth"),
-                                      F.sum("sx").alias("sx"), F.sum("nx").alias("nx"))
-    rows = rows.withColumn("mean_i", F.when(F.col("nx") > 0, F.col("sx") / F.col("nx")))
-    means = rows.groupBy(by).agg(F.transform(F.sort_array(F.collect_list(F.struct("i", "mean_i"))),
-                                             lambda s: s["mean_i"]).alias("means"))
-    out = (rows.join(F.broadcast(means), by)
-           .select(by, "i", "mean_i", "means",
-                   F.posexplode(F.arrays_zip("sxx", "nboth")).alias("j", "cell")))
-    n_both = F.col("cell.nboth").cast("bigint")
-    cov = F.when(n_both > 0, F.col("cell.sxx") / F.col("cell.nboth") - F.col("mean_i") * F.element_at("means", F.col("j") + 1))
-    return out.select(by, "i", F.col("j").cast("int").alias("j"), "mean_i", n_both.alias("n_both"), cov.alias("cov"))
+    rows = parts.groupBy(by, "i").agg(*[vsum(c).alias(c) for c in ("sxx", "nboth", "sx", "nx")])
+    means = F.zip_with("sx", "nx", lambda s, n: F.when(n > 0, s / n))
+    rows = rows.withColumn("means", means).withColumn("mean_i", F.element_at("means", F.col("i") + 1))
+    cov_row = F.zip_with(F.zip_with("sxx", "nboth", lambda s, n: F.when(n > 0, s / n)), F.col("means"),
+                         lambda q, mj: q - F.col("mean_i") * mj)
+    return rows.select(by, "i", "mean_i", cov_row.alias("cov_row"),
+                       F.transform("nboth", lambda n: n.cast("bigint")).alias("n_both_row"))
+
+
+def masked_covariance(df: DataFrame, by: str = "measurement", col: str = "values", d: int = N_DAYS) -> DataFrame:
+    """Long form: (by, i, j, mean_i, n_both, cov) with
+    mean_i over rows with day i and cov = sum(x_i x_j)/n_both - mean_i mean_j."""
+    return long_covariance(covariance_rows(df, by, col, d), by)
+
+
+def long_covariance(rows: DataFrame, by: str = "measurement") -> DataFrame:
+    x = rows.select(by, "i", "mean_i", F.posexplode(F.arrays_zip("cov_row", "n_both_row")).alias("j", "cell"))
+    return x.select(by, "i", F.col("j").cast("int").alias("j"), "mean_i",
+                    F.col("cell.n_both_row").alias("n_both"), F.col("cell.cov_row").alias("cov"))
 
 
 # ---- eigen decomposition per group ---------------------------------------------
@@ -180,18 +193,20 @@ def _sign_fix(vecs: np.ndarray) -> np.ndarray:
     return vecs * signs
 
 
-def fit_pca(cov: DataFrame, by: str = "measurement", d: int = N_DAYS) -> DataFrame:
+def fit_pca(rows: DataFrame, by: str = "measurement", d: int = N_DAYS) -> DataFrame:
     """Eigenvalues (descending) and unit eigenvectors of each group's matrix.
 
-    Input is the long (by, i, j, cov) table; NULL cells read as 0 and are
-    counted. One group holds d^2 cells, independent of the data volume.
+    Input is :func:`covariance_rows` (d rows per group); NULL cells read as 0
+    and are counted. A group holds d^2 numbers whatever the data volume.
     """
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         c = np.zeros((d, d))
-        vals = pdf["cov"].to_numpy(dtype=np.float64, na_value=np.nan)
-        nulls = int(np.isnan(vals).sum())
-        c[pdf["i"].to_numpy(), pdf["j"].to_numpy()] = np.nan_to_num(vals, nan=0.0)
+        idx = pdf["i"].to_numpy()
+        mat = np.array([np.asarray(r, dtype=np.float64) if r is not None else np.full(d, np.nan)
+                        for r in pdf["cov_row"]], dtype=np.float64)
+        nulls = int(np.isnan(mat).sum())
+        c[idx] = np.nan_to_num(mat, nan=0.0)
         c = (c + c.T) / 2.0
         w, v = np.linalg.eigh(c)
         order = np.argsort(w)[::-1]
@@ -200,7 +215,7 @@ def fit_pca(cov: DataFrame, by: str = "measurement", d: int = N_DAYS) -> DataFra
                              "eigenvalue": w, "vector": list(v.T), "n_null_cells": nulls})
 
     schema = f"{by} string, component int, eigenvalue double, vector array<double>, n_null_cells bigint"
-    return cov.select(by, "i", "j", "cov").groupBy(by).applyInPandas(solve, schema)
+    return rows.select(by, "i", "cov_row").groupBy(by).applyInPandas(solve, schema)
 
 
 def variance_explained(model: DataFrame, by: str = "measurement") -> DataFrame:
@@ -220,6 +235,18 @@ def gram_matrix(model: DataFrame, k: int, by: str = "measurement") -> DataFrame:
 
 # ---- projection and residuals ---------------------------------------------------
 
+def _minus_scaled(coeff: str):
+    def f(r, v):
+        return r - F.col(coeff) * v
+    return f
+
+
+def _plus_scaled(coeff: str):
+    def f(a, v):
+        return a + F.col(coeff) * v
+    return f
+
+
 def basis_table(model: DataFrame, means: DataFrame, k: int, by: str = "measurement") -> DataFrame:
     """One row per group: mean (NULL read as 0) and the first k vectors."""
     vecs = model.where(F.col("component") <= k).groupBy(by).agg(
@@ -245,8 +272,7 @@ def decompose_series(df: DataFrame, basis: DataFrame, k: int = 3, by: str = "mea
     x = x.withColumn("_r0", resid)
     for j in range(k):
         prev = "_r0" if j == 0 else f"_r{j}"
-        x = x.withColumn(f"_r{j + 1}", F.zip_with(F.col(prev), F.element_at("basis", j + 1),
-                                                   lambda r, v, j=j: r - F.col(f"coeff_{j + 1}") * v))
+        x = x.withColumn(f"_r{j + 1}", F.zip_with(F.col(prev), F.element_at("basis", j + 1), _minus_scaled(f"coeff_{j + 1}")))
     total = array_sum_squares(f)
     r0 = array_sum_squares(F.col("_r0"))
     x = x.withColumn("total_var", total).withColumn("_R0", r0)
@@ -265,7 +291,7 @@ def reconstruct_series(decomposed: DataFrame, basis: DataFrame, keys: Sequence[s
     recs = [F.col("mean")]
     for j in range(k):
         prev = recs[-1]
-        recs.append(F.zip_with(prev, F.element_at("basis", j + 1), lambda a, v, j=j: a + F.col(f"coeff_{j + 1}") * v))
+        recs.append(F.zip_with(prev, F.element_at("basis", j + 1), _plus_scaled(f"coeff_{j + 1}")))
     arr = F.array(*[F.struct(F.lit(i).alias("k"), r.alias("values")) for i, r in enumerate(recs)])
     return x.select(*keys, F.explode(arr).alias("r")).select(*keys, F.col("r.k").cast("int").alias("k"),
                                                              F.col("r.values").alias("values"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import panel as P
 from kestrel.operators import series as S
 from kestrel.operators.relational import extreme_rows, filter_equals, minmax_scale
-from kestrel.session import join_lookup, scratch_path
+from kestrel.session import cut_lineage, join_lookup, scratch_path
 from kestrel.sources.files import read_table, write_parquet
 from kestrel.sources.packed import pack_series, unpack_series
 
@@ -111,14 +111,25 @@ def masked_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.masked_covariance(_kept(spark, data_dir))
 
 
-def means_of(cov: DataFrame) -> DataFrame:
-    """Day means per measurement (as an array) from the covariance table."""
-    return cov.where(F.col("i") == F.col("j")).groupBy("measurement").agg(
+def means_of(rows: DataFrame) -> DataFrame:
+    """Day means per measurement (as an array) from the covariance rows."""
+    return rows.groupBy("measurement").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("i", "mean_i"))), lambda s: s["mean_i"]).alias("mean"))
 
 
+def fitted_model(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Covariance rows and components, each checkpointed once.
+
+    Both are bounded by 365 x 365 per measurement whatever the data volume,
+    so pinning them in the shared checkpoint folder is cheap and keeps every
+    later use from re-reading the series.
+    """
+    rows = cut_lineage(S.covariance_rows(kept))
+    return rows, cut_lineage(S.fit_pca(rows))
+
+
 def weather_pca_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.fit_pca(masked_covariance(spark, data_dir))
+    return fitted_model(_kept(spark, data_dir))[1]
 
 
 def variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,15 +140,19 @@ def basis_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.gram_matrix(weather_pca_model(spark, data_dir), 10)
 
 
-def _decomposed(kept: DataFrame, cov: DataFrame, model: DataFrame) -> DataFrame:
-    basis = S.basis_table(model, means_of(cov), N_COMPONENTS)
-    return S.decompose_series(kept.select(*KEYS, "values"), basis, N_COMPONENTS)
+def _basis(rows: DataFrame, model: DataFrame) -> DataFrame:
+    return S.basis_table(model, means_of(rows), N_COMPONENTS)
 
 
 def decompose_series(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = _kept(spark, data_dir)
-    cov = S.masked_covariance(kept)
-    return _decomposed(kept, cov, S.fit_pca(cov))
+    rows, model = fitted_model(kept)
+    return S.decompose_series(kept.select(*KEYS, "values"), _basis(rows, model), N_COMPONENTS)
+
+
+def _decomposed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decomposed series (a dozen numbers per series), checkpointed for reuse."""
+    return cut_lineage(decompose_series(spark, data_dir))
 
 
 def well_explained_of(dec: DataFrame) -> DataFrame:
@@ -149,14 +164,18 @@ def well_explained_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_explained_of(decompose_series(spark, data_dir))
 
 
+def _well_explained_table(spark, data_dir):
+    return well_explained_of(_decomposed_table(spark, data_dir))
+
+
 def extreme_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    good = well_explained_series(spark, data_dir)
+    good = _well_explained_table(spark, data_dir)
     return extreme_rows(good, ["measurement"], "coeff_2", 12, ["station", "year"]) \
         .select("measurement", "side", "rank", "station", "year", "coeff_2", "res_2")
 
 
 def coefficient_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    dec = decompose_series(spark, data_dir)
+    dec = _decomposed_table(spark, data_dir)
     per = dec.groupBy("measurement", "station").agg(F.count(F.lit(1)).alias("n_years"),
                                                     F.avg("coeff_1").alias("mean_coeff_1"))
     meta = read_table(spark, data_dir, "stations").select("station", "name", "latitude", "longitude")
@@ -167,9 +186,8 @@ def coefficient_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconstruct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = _kept(spark, data_dir)
-    cov = S.masked_covariance(kept)
-    model = S.fit_pca(cov)
-    basis = S.basis_table(model, means_of(cov), N_COMPONENTS)
+    rows, model = fitted_model(kept)
+    basis = _basis(rows, model)
     dec = S.decompose_series(kept.select(*KEYS, "values"), basis, N_COMPONENTS)
     return S.reconstruct_series(dec, basis, KEYS, N_COMPONENTS)
 
@@ -183,7 +201,7 @@ def approximation_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
-    dec = decompose_series(spark, data_dir).where(F.col("res_mean").isNotNull())
+    dec = _decomposed_table(spark, data_dir).where(F.col("res_mean").isNotNull())
     return S.ecdf(dec, "res_mean", "measurement")
 
 
@@ -192,17 +210,17 @@ def _cells(dec: DataFrame) -> DataFrame:
 
 
 def year_station_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.effect_rms(_cells(decompose_series(spark, data_dir)), "year", "station", "value") \
+    return P.effect_rms(_cells(_decomposed_table(spark, data_dir)), "year", "station", "value") \
         .select("measurement", "n_cells", "rms_raw", "rms_less_year", "rms_less_station")
 
 
 def alternating_demean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.alternating_demean(_cells(decompose_series(spark, data_dir)), "year", "station", "value", 5)
+    return P.alternating_demean(_cells(_decomposed_table(spark, data_dir)), "year", "station", "value", 5)
 
 
 def coefficient_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-by-station table of the first coefficient, one column per station."""
-    return P.pivot_panel(_cells(decompose_series(spark, data_dir)), ["measurement", "year"], "station", "value")
+    return P.pivot_panel(_cells(_decomposed_table(spark, data_dir)), ["measurement", "year"], "station", "value")
 
 
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +249,7 @@ def run_weather_job(spark: SparkSession, raw: DataFrame, out_dir: str | None = N
     write_parquet(value_stats_of(u), f"{out}/value_stats")
     write_parquet(kept_series(u), f"{out}/kept", ["measurement"])
     kept = spark.read.parquet(f"{out}/kept")
-    write_parquet(S.masked_covariance(kept), f"{out}/model/covariance", ["measurement"])
+    write_parquet(S.covariance_rows(kept), f"{out}/model/covariance", ["measurement"])
     cov = spark.read.parquet(f"{out}/model/covariance")
     write_parquet(means_of(cov), f"{out}/model/means")
     write_parquet(S.fit_pca(cov), f"{out}/model/components")
