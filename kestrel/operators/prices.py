@@ -105,9 +105,10 @@ def box_counts(prices: DataFrame, key: str = "ticker", t: str = "date", price: s
             .withColumn("len", F.count(F.lit(1)).over(whole).cast("int"))
             .withColumn("lo", F.min("y").over(whole)).withColumn("hi", F.max("y").over(whole)))
     x = base.withColumn("n", F.explode(F.array(*[F.lit(int(s)) for s in scales])))
-    row = F.floor((F.col("y") - F.col("lo")) / ((F.col("hi") - F.col("lo")) / F.col("n"))).cast("int")
+    # try_divide: a constant curve or a series shorter than n yields NULL, not an error.
+    row = F.floor(F.try_divide(F.col("y") - F.col("lo"), (F.col("hi") - F.col("lo")) / F.col("n"))).cast("int")
     x = x.withColumn("row", row).withColumn("prev", F.lag("row").over(Window.partitionBy(key, "n").orderBy("i")))
-    col = (F.col("i") / F.floor(F.col("len") / F.col("n"))).cast("int")
+    col = F.floor(F.try_divide(F.col("i"), F.floor(F.col("len") / F.col("n")))).cast("int")
     marks = F.when(F.col("row") > F.col("prev"), F.sequence(F.col("prev"), F.col("row") - 1)) \
         .when(F.col("row") < F.col("prev"), F.sequence(F.col("prev"), F.col("row") + 1)) \
         .otherwise(F.array(F.col("row")))
