@@ -108,20 +108,17 @@ def scale_series(df: DataFrame, kinds: Sequence[str], divisor: float = 10.0, by:
 
 # ---- masked covariance ----------------------------------------------------------
 
-def _partial_moments(by: str, col: str, d: int):
+ROW_BLOCK = 32
+
+
+def _partial_moments(by: str, col: str, d: int, blk: int = ROW_BLOCK):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict = {}
         for b in batches:
-            groups = b.column(b.schema.get_field_index(by)).to_numpy(zero_copy_only=False)
-            lists = b.column(b.schema.get_field_index(col))
-            ok = np.asarray(lists.is_valid())
-            lengths = np.asarray(pc.list_value_length(lists).fill_null(0))
-            ok &= lengths == d
+            ok, x = _values_matrix(b.column(b.schema.get_field_index(col)), d)
             if not ok.any():
                 continue
-            kept = lists.filter(pa.array(ok))
-            x = kept.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, d)
-            g = groups[ok]
+            g = b.column(b.schema.get_field_index(by)).to_numpy(zero_copy_only=False)[ok]
             for key in pd.unique(g):
                 xs = x[g == key]
                 m = ~np.isnan(xs)
@@ -132,16 +129,17 @@ def _partial_moments(by: str, col: str, d: int):
                 s[1] += mf.T @ mf
                 s[2] += z.sum(axis=0)
                 s[3] += mf.sum(axis=0)
+        # One row per group and block of matrix rows; each carries the group's
+        # column sums so the merge knows every day mean without another pass.
         for key, (zz, mm, sz, sm) in acc.items():
-            # Every row also carries the group's column sums, so the day means
-            # are known in each merged row without a second aggregate and join.
+            starts = list(range(0, d, blk))
             yield pa.RecordBatch.from_pydict({
-                by: pa.array([key] * d, pa.string()),
-                "i": pa.array(np.arange(d, dtype=np.int32)),
-                "sxx": pa.array(list(zz), pa.list_(pa.float64())),
-                "nboth": pa.array(list(mm), pa.list_(pa.float64())),
-                "sx": pa.array([sz] * d, pa.list_(pa.float64())),
-                "nx": pa.array([sm] * d, pa.list_(pa.float64())),
+                by: pa.array([key] * len(starts), pa.string()),
+                "blk": pa.array(np.array(starts, dtype=np.int32) // blk),
+                "sxx": pa.array([zz[i:i + blk].ravel() for i in starts], pa.list_(pa.float64())),
+                "nboth": pa.array([mm[i:i + blk].ravel() for i in starts], pa.list_(pa.float64())),
+                "sx": pa.array([sz] * len(starts), pa.list_(pa.float64())),
+                "nx": pa.array([sm] * len(starts), pa.list_(pa.float64())),
             })
     return run
 
@@ -150,25 +148,33 @@ def covariance_rows(df: DataFrame, by: str = "measurement", col: str = "values",
     """Masked covariance as d rows per group: i, mean_i, cov_row[d], n_both_row[d].
 
     Each task accumulates Z'Z, M'M and column sums per group (Z zero-filled
-    values, M the presence mask) with one matrix product per Arrow batch and
-    emits d rows per group; a keyed element-wise sum merges the tasks. Task
-    memory grows with d^2 only, never with the number of series.
+    values, M the presence mask) with one matrix product per group and Arrow
+    batch, and emits them in blocks of matrix rows. Blocks are merged by a
+    keyed sum over (group, block), so no task holds more than one block's
+    partials from every map task. Memory grows with d^2, never with rows.
     """
-    schema = (f"{by} string, i int, sxx array<double>, nboth array<double>, "
+    schema = (f"{by} string, blk int, sxx array<double>, nboth array<double>, "
               "sx array<double>, nx array<double>")
     parts = df.select(by, col).mapInArrow(_partial_moments(by, col, d), schema)
 
-    def vsum(c):
-        return F.aggregate(F.collect_list(c), F.array_repeat(F.lit(0.0), d),
-                           lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
-
-    rows = parts.groupBy(by, "i").agg(*[vsum(c).alias(c) for c in ("sxx", "nboth", "sx", "nx")])
-    means = F.zip_with("sx", "nx", lambda s, n: F.when(n > 0, s / n))
-    rows = rows.withColumn("means", means).withColumn("mean_i", F.element_at("means", F.col("i") + 1))
-    cov_row = F.zip_with(F.zip_with("sxx", "nboth", lambda s, n: F.when(n > 0, s / n)), F.col("means"),
-                         lambda q, mj: q - F.col("mean_i") * mj)
-    return rows.select(by, "i", "mean_i", cov_row.alias("cov_row"),
-                       F.transform("nboth", lambda n: n.cast("bigint")).alias("n_both_row"))
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        sxx = np.sum(np.stack(pdf["sxx"].to_numpy()), axis=0)
+        nb = np.sum(np.stack(pdf["nboth"].to_numpy()), axis=0)
+        sx = np.sum(np.stack(pdf["sx"].to_numpy()), axis=0)
+        nx = np.sum(np.stack(pdf["nx"].to_numpy()), axis=0)
+        rows = len(sxx) // d
+        sxx, nb = sxx.reshape(rows, d), nb.reshape(rows, d)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            means = np.where(nx > 0, sx / np.where(nx > 0, nx, 1), np.nan)
+            i0 = int(pdf["blk"].iloc[0]) * ROW_BLOCK
+            idx = np.arange(i0, i0 + rows)
+            cov = np.where(nb > 0, sxx / np.where(nb > 0, nb, 1), np.nan) - means[idx][:, None] * means[None, :]
+        return pd.DataFrame({by: pdf[by].iloc[0], "i": idx.astype(np.int32), "mean_i": means[idx],
+                             "cov_row": [np.where(np.isnan(r), None, r) for r in cov],
+                             "n_both_row": [r.astype(np.int64) for r in np.rint(nb)]})
+
+    out = f"{by} string, i int, mean_i double, cov_row array<double>, n_both_row array<bigint>"
+    return parts.groupBy(by, "blk").applyInPandas(merge, out)
 
 
 def masked_covariance(df: DataFrame, by: str = "measurement", col: str = "values", d: int = N_DAYS) -> DataFrame:
@@ -254,34 +260,68 @@ def basis_table(model: DataFrame, means: DataFrame, k: int, by: str = "measureme
     return means.select(by, zero_fill(F.col("mean")).alias("mean")).join(vecs, by)
 
 
+def _basis_model(basis: DataFrame, by: str) -> dict:
+    """The broadcast model: per group the mean vector and the k basis vectors."""
+    return {r[by]: (np.asarray(r["mean"], dtype=np.float64), np.asarray(r["basis"], dtype=np.float64))
+            for r in basis.collect()}
+
+
+def _values_matrix(lists: pa.Array, d: int) -> tuple[np.ndarray, np.ndarray]:
+    ok = np.asarray(lists.is_valid()) & (np.asarray(pc.list_value_length(lists).fill_null(0)) == d)
+    x = lists.filter(pa.array(ok)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, d)
+    return ok, x
+
+
 def decompose_series(df: DataFrame, basis: DataFrame, k: int = 3, by: str = "measurement",
-                     col: str = "values") -> DataFrame:
+                     col: str = "values", d: int = N_DAYS) -> DataFrame:
     """Coefficients on the first k components and the residual shares.
 
     c_j = v_j . (zero_fill(f) - mean); over observed days total_var = sum f^2,
     R0 = sum (f - mean)^2 and R_j after removing j components; res_mean =
     R0 / total_var, res_j = R_j / R0 (NULL on a zero divisor). The basis
-    table has one row per group and is broadcast.
+    (k + 1 vectors per group) is a small model shipped to every task; each
+    Arrow batch is decomposed with a few matrix products.
     """
-    x = df.join(F.broadcast(basis), by)
-    f, m = F.col(col), F.col("mean")
-    centred = F.zip_with(zero_fill(f), m, lambda a, b: a - b)
-    coeffs = [array_dot(F.element_at("basis", j + 1), centred) for j in range(k)]
-    x = x.withColumns({f"coeff_{j + 1}": coeffs[j] for j in range(k)})
-    resid = F.zip_with(f, m, lambda a, b: a - b)
-    x = x.withColumn("_r0", resid)
-    for j in range(k):
-        prev = "_r0" if j == 0 else f"_r{j}"
-        x = x.withColumn(f"_r{j + 1}", F.zip_with(F.col(prev), F.element_at("basis", j + 1), _minus_scaled(f"coeff_{j + 1}")))
-    total = array_sum_squares(f)
-    r0 = array_sum_squares(F.col("_r0"))
-    x = x.withColumn("total_var", total).withColumn("_R0", r0)
-    out = x.withColumn("res_mean", F.when(F.col("total_var") != 0, F.col("_R0") / F.col("total_var")))
-    for j in range(k):
-        out = out.withColumn(f"res_{j + 1}", F.when(F.col("_R0") != 0, array_sum_squares(F.col(f"_r{j + 1}")) / F.col("_R0")))
-    keep = [c for c in df.columns if c != col]
-    return out.select(*keep, "total_var", "res_mean", *[f"res_{j + 1}" for j in range(k)],
-                      *[f"coeff_{j + 1}" for j in range(k)])
+    model = _basis_model(basis, by)
+    keys = [c for c in df.columns if c != col]
+    out_cols = ["total_var", "res_mean"] + [f"res_{j + 1}" for j in range(k)] + [f"coeff_{j + 1}" for j in range(k)]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name != col)
+    schema += ", " + ", ".join(f"{c} double" for c in out_cols)
+
+    def run(batches):
+        for b in batches:
+            ok, x = _values_matrix(b.column(b.schema.get_field_index(col)), d)
+            b = b.filter(pa.array(ok))
+            groups = b.column(b.schema.get_field_index(by)).to_numpy(zero_copy_only=False)
+            has = np.array([g in model for g in groups], dtype=bool)
+            if not has.any():
+                continue
+            b, x, groups = b.filter(pa.array(has)), x[has], groups[has]
+            res = {c: np.full(len(groups), np.nan) for c in out_cols}
+            for g in pd.unique(groups):
+                sel = groups == g
+                mean, vecs = model[g]
+                vecs = vecs[:k]
+                f = x[sel]
+                obs = ~np.isnan(f)
+                coeff = (np.where(obs, f, 0.0) - mean) @ vecs.T
+                total = np.where(obs, f * f, 0.0).sum(axis=1)
+                r = np.where(obs, f - mean, 0.0)
+                r0 = (r * r).sum(axis=1)
+                res["total_var"][sel] = total
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    res["res_mean"][sel] = np.where(total != 0, r0 / total, np.nan)
+                    for j in range(k):
+                        r = r - np.where(obs, np.outer(coeff[:, j], vecs[j]), 0.0)
+                        rj = (r * r).sum(axis=1)
+                        res[f"res_{j + 1}"][sel] = np.where(r0 != 0, rj / r0, np.nan)
+                for j in range(k):
+                    res[f"coeff_{j + 1}"][sel] = coeff[:, j]
+            arrays = [b.column(b.schema.get_field_index(c)) for c in keys]
+            arrays += [pa.array(res[c], mask=np.isnan(res[c])) for c in out_cols]
+            yield pa.RecordBatch.from_arrays(arrays, names=keys + out_cols)
+
+    return df.mapInArrow(run, schema)
 
 
 def reconstruct_series(decomposed: DataFrame, basis: DataFrame, keys: Sequence[str], k: int = 3,

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import text as T
 from kestrel.operators.relational import assign_groups, rank_top_n, top_k_per_group
-from kestrel.session import join_lookup
 
 
 def word_occurrences(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
@@ -61,8 +60,9 @@ def relative_popularity(pairs: DataFrame, user_groups: DataFrame, min_users: int
                         default_group: int = 7) -> DataFrame:
     """log2(users of a group using a token / all users using it), frequent tokens only."""
     frequent = token_user_counts(pairs).where(F.col("n_users") >= min_users)
-    # The frequent set is bounded by the vocabulary; the lookup join checks its size.
-    kept = join_lookup(pairs, frequent, "token", "inner")
+    # The frequent set is derived, so its size is known only at run time: AQE
+    # turns this join into a broadcast when the aggregated side is small.
+    kept = pairs.join(frequent, "token", "inner")
     grouped = assign_groups(kept, user_groups, "user_id", "group_id", default_group)
     return (grouped.groupBy("group_id", "token", "n_users")
             .agg(F.count(F.lit(1)).alias("n_group_users"))
