@@ -54,8 +54,14 @@ def wide_returns_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_table(_returns(spark, data_dir))
 
 
+def _returns_table(spark, data_dir):
+    """Returns written once to the shared folder: the covariance reads them
+    three times (date count, block count, products)."""
+    return cut_lineage(_returns(spark, data_dir).select("ticker", "date", "log_return"))
+
+
 def return_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PX.return_covariance(_returns(spark, data_dir))
+    return PX.return_covariance(_returns_table(spark, data_dir))
 
 
 def _eigen(spark, data_dir):
