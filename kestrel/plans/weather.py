@@ -100,11 +100,23 @@ def kept_series(u: DataFrame) -> DataFrame:
 
 
 def filter_complete_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kept_series(unpacked(spark, data_dir)).select(*KEYS, "n_missing")
+    return _kept(spark, data_dir).select(*KEYS, "n_missing")
+
+
+def region_filter(measurements=MODEL_MEASUREMENTS):
+    return (F.col("measurement").isin(*measurements) & F.col("latitude").between(*LAT_RANGE)
+            & F.col("longitude").between(*LON_RANGE))
+
+
+def kept_from_raw(raw: DataFrame, measurements=MODEL_MEASUREMENTS) -> DataFrame:
+    """Kept series from packed rows: the key filters run on the Parquet scan
+    (pushed down) before deduplication and decoding; the gap count after."""
+    u = unpack_series(distinct_rows(raw.where(region_filter(measurements)).select(*KEYS, "vector")))
+    return u.withColumn("n_missing", S.n_missing("values")).where(F.col("n_missing") <= MAX_MISSING)
 
 
 def _kept(spark, data_dir):
-    return kept_series(unpacked(spark, data_dir))
+    return kept_from_raw(_raw(spark, data_dir))
 
 
 def masked_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
