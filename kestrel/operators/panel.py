@@ -81,7 +81,9 @@ def alternating_demean(cells: DataFrame, a: str, b: str, value: str, rounds: int
     reports = [cur.groupBy(by).agg(_rms("v").alias("rms")).select(by, F.lit(0).alias("round"), F.lit("raw").alias("step"), "rms")]
     for r in range(1, rounds + 1):
         for key, step in ((a, a), (b, b)):
-            cur = cur.withColumn("v", F.col("v") - F.avg("v").over(Window.partitionBy(by, key)))
+            # Group means by partial aggregation, joined back (no per-group window buffers).
+            means = cur.groupBy(by, key).agg(F.avg("v").alias("_m"))
+            cur = cur.join(means, [by, key]).withColumn("v", F.col("v") - F.col("_m")).drop("_m")
             cur = cut_lineage(cur)
             reports.append(cur.groupBy(by).agg(_rms("v").alias("rms"))
                            .select(by, F.lit(r).alias("round"), F.lit(step).alias("step"), "rms"))

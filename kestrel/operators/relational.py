@@ -56,10 +56,12 @@ def map_cos(df: DataFrame, col: str, alias: str = "cos_value") -> DataFrame:
 
 def minmax_scale(df: DataFrame, col: str, by: Sequence[str] = (), alias: str = "scaled") -> DataFrame:
     """(x - min) / (max - min) within each ``by`` group; NULL when max = min."""
-    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
     if by:
-        lo, hi = F.min(col).over(w), F.max(col).over(w)
-        return df.withColumn(alias, F.try_divide(F.col(col) - lo, F.when(hi != lo, hi - lo)))
+        # Bounds per group by partial aggregation, joined back on the group keys.
+        bounds = df.groupBy(*by).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+        span = F.when(F.col("_hi") != F.col("_lo"), F.col("_hi") - F.col("_lo"))
+        return (df.join(bounds, list(by)).withColumn(alias, F.try_divide(F.col(col) - F.col("_lo"), span))
+                .drop("_lo", "_hi"))
     # One pass for the two bounds (a two-number model), then a narrow map.
     lo, hi = df.agg(F.min(col), F.max(col)).first()
     if lo is None or hi is None or hi == lo:

@@ -402,9 +402,20 @@ def approximation_error(df: DataFrame, keys: Sequence[str], frequencies: Sequenc
     return df.select(*keys, col).mapInArrow(_project_batches(col, basis, list(keys), "error", tuple(frequencies)), schema)
 
 
-def ecdf(df: DataFrame, col: str, by: str) -> DataFrame:
-    """Sorted values with position i from 0, cdf = i/n and survival = 1 - i/n."""
-    w = Window.partitionBy(by).orderBy(col)
-    n = F.count(F.lit(1)).over(Window.partitionBy(by))
-    i = (F.row_number().over(w) - 1).cast("bigint")
-    return df.select(by, i.alias("i"), col, (i / n).alias("cdf"), (1 - i / n).alias("survival"))
+def ecdf(df: DataFrame, col: str, by: str, buckets: int = 256) -> DataFrame:
+    """Sorted values with position i from 0, cdf = i/n and survival = 1 - i/n.
+
+    Ranks are computed without a single-task sort: approximate quantiles
+    cut each group into value buckets (equal values share a bucket), bucket
+    sizes give each bucket's offset, and rows are numbered within buckets.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(by).agg(F.percentile_approx(col, probs, 10000).alias("_b"), F.count(F.lit(1)).alias("_n"))
+    x = df.select(by, col).join(F.broadcast(bounds), by)
+    x = x.withColumn("_bk", F.size(F.filter("_b", lambda b: b < F.col(col)))).drop("_b")
+    sizes = x.groupBy(by, "_bk").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    x = x.join(F.broadcast(offsets), [by, "_bk"])
+    i = (F.col("_off") + F.row_number().over(Window.partitionBy(by, "_bk").orderBy(col)) - 1).cast("bigint")
+    return x.select(by, i.alias("i"), col, (i / F.col("_n")).alias("cdf"), (1 - i / F.col("_n")).alias("survival"))

@@ -86,18 +86,28 @@ def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TX.tokenize(_valid(spark, data_dir), "text", ("line_id",))
 
 
-def user_post_text_of(valid: DataFrame) -> DataFrame:
-    """Each user's texts joined with one space, by numeric post id then line id."""
+def user_post_text_of(valid: DataFrame, pieces: int | None = None) -> DataFrame:
+    """Each user's texts joined with one space, by numeric post id then line id.
+
+    The posts are range-partitioned on (user, post order), so a prolific
+    user's posts spread over many tasks that each join a contiguous run;
+    the runs are then joined in order. Only the final concatenation of a
+    user's runs (the output value itself) happens in one task.
+    """
+    n = pieces or int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # try_cast keeps ANSI mode from failing on non-numeric ids.
-    order = F.struct(
-        F.col("post_id").try_cast("decimal(38,0)").isNull().alias("no_id"),
-        F.col("post_id").try_cast("decimal(38,0)").alias("pid"),
-        F.col("line_id").alias("lid"),
-        F.col("text").alias("t"),
-    )
-    return (valid.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("n_posts"),
-                 F.array_join(F.transform(F.sort_array(F.collect_list(order)), lambda s: s["t"]), " ").alias("document")))
+    pid = F.col("post_id").try_cast("decimal(38,0)")
+    keyed = valid.select("user_id", pid.isNull().alias("no_id"), pid.alias("pid"),
+                         F.col("line_id").alias("lid"), F.col("text").alias("t"))
+    ranged = keyed.repartitionByRange(n, "user_id", "no_id", "pid", "lid").withColumn("piece", F.spark_partition_id())
+    runs = ranged.groupBy("user_id", "piece").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("no_id", "pid", "lid", "t"))), lambda x: x["t"]), " ")
+        .alias("run"))
+    return runs.groupBy("user_id").agg(
+        F.sum("n").cast("bigint").alias("n_posts"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("piece", "run"))), lambda x: x["run"]), " ")
+        .alias("document"))
 
 
 def user_post_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -206,3 +206,27 @@ def test_top_k_per_group_ties_by_token(spark):
                                "group_id int, token string, score double")
     out = [(r.group_id, r.rank, r.token) for r in TX.distinctive_tokens(df, 2).orderBy("group_id", "rank").collect()]
     assert out == [(0, 1, "c"), (0, 2, "a"), (1, 1, "z")]
+
+
+def test_ecdf_positions_are_a_permutation(spark):
+    vals = [("g", float(v)) for v in [5, 1, 1, 3, 2, 2, 2, 9, 0.5, 7]] + [("h", float(v)) for v in range(50)]
+    df = spark.createDataFrame(vals, "m string, v double")
+    out = S.ecdf(df, "v", "m", buckets=4).collect()
+    for g in ("g", "h"):
+        rows = sorted((r.i, r.v, r.cdf) for r in out if r.m == g)
+        n = len(rows)
+        assert [r[0] for r in rows] == list(range(n))
+        assert [r[1] for r in rows] == sorted(v for m, v in vals if m == g)
+        assert all(r[2] == pytest.approx(r[0] / n) for r in rows)
+
+
+def test_user_documents_follow_post_order(spark):
+    # Made-up posts for the test: one prolific user spread over many pieces.
+    rows = [(i, str(1000 - i) if i % 7 else None, "u1" if i % 3 else "u2", f"w{i}") for i in range(200)]
+    df = spark.createDataFrame(rows, "line_id bigint, post_id string, user_id string, text string")
+    from kestrel.plans.posts import user_post_text_of
+    got = {r.user_id: (r.n_posts, r.document) for r in user_post_text_of(df, pieces=9).collect()}
+    for u in ("u1", "u2"):
+        mine = [r for r in rows if r[2] == u]
+        mine.sort(key=lambda r: (r[1] is None, int(r[1]) if r[1] else 0, r[0]))
+        assert got[u] == (len(mine), " ".join(r[3] for r in mine))
