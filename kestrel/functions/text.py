@@ -92,7 +92,7 @@ TOKEN_CLASSES = [
     ("word", r"[\p{L}][\p{L}'\-_]*[\p{L}]"),
     ("number", r"[+\-]?\d+(?:[,/.:\-]\d+)*[+\-]?"),
     ("plain", r"[\p{L}\p{N}_]+"),
-    ("ellipsis", r"\.(?:\s*\.){1,}"),
+    ("ellipsis", r"\.(?:\s*\.){1,}|…"),
     ("other", r"\S"),
 ]
 
