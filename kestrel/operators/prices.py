@@ -90,14 +90,20 @@ def embeddings_from_eigen(eig: DataFrame, d: int = 10) -> DataFrame:
 
 
 def box_counts(prices: DataFrame, key: str = "ticker", t: str = "date", price: str = "price",
-               scales: Sequence[int] = (4, 1024)) -> DataFrame:
+               scales: Sequence[int] = (4, 1024), cover: str = "steps") -> DataFrame:
     """Cells of an n x n grid marked by each log-price curve, for each n in ``scales``.
 
     Column(t) = t div (len div n); row(t) = floor((y - min)/((max - min)/n)).
     A step from row p to row c marks rows p..c-1 (rising), p down to c+1
     (falling) or c (flat), in column(t); cells with column or row >= n are
     not counted. NULL when len < n or the curve is constant.
+
+    ``cover='full'`` instead spreads columns as t * n div len, clamps rows
+    and columns to n - 1 and also marks the first point, so both ends of the
+    curve count.
     """
+    if cover not in ("steps", "full"):
+        raise ValueError("cover must be 'steps' or 'full'")
     w = Window.partitionBy(key).orderBy(t)
     whole = Window.partitionBy(key)
     base = (prices.select(key, t, F.ln(F.col(price)).alias("y"))
@@ -107,13 +113,19 @@ def box_counts(prices: DataFrame, key: str = "ticker", t: str = "date", price: s
     x = base.withColumn("n", F.explode(F.array(*[F.lit(int(s)) for s in scales])))
     # try_divide: a constant curve or a series shorter than n yields NULL, not an error.
     row = F.floor(F.try_divide(F.col("y") - F.col("lo"), (F.col("hi") - F.col("lo")) / F.col("n"))).cast("int")
+    if cover == "full":
+        row = F.least(row, F.col("n") - 1)
     x = x.withColumn("row", row).withColumn("prev", F.lag("row").over(Window.partitionBy(key, "n").orderBy("i")))
     col = F.floor(F.try_divide(F.col("i"), F.floor(F.col("len") / F.col("n")))).cast("int")
+    if cover == "full":
+        col = F.least(F.floor(F.col("i") * F.col("n") / F.col("len")), F.col("n") - 1).cast("int")
     marks = F.when(F.col("row") > F.col("prev"), F.sequence(F.col("prev"), F.col("row") - 1)) \
         .when(F.col("row") < F.col("prev"), F.sequence(F.col("prev"), F.col("row") + 1)) \
         .otherwise(F.array(F.col("row")))
     ok = (F.col("len") >= F.col("n")) & (F.col("hi") > F.col("lo"))
     steps = x.where(F.col("prev").isNotNull() & ok).select(key, "n", col.alias("c"), F.explode(marks).alias("r"))
+    if cover == "full":
+        steps = steps.unionByName(x.where((F.col("i") == 0) & ok).select(key, "n", col.alias("c"), F.col("row").alias("r")))
     counted = (steps.where((F.col("c") < F.col("n")) & (F.col("r") < F.col("n")) & (F.col("r") >= 0))
                .groupBy(key, "n").agg(F.count_distinct("c", "r").alias("boxes")))
     keys = x.select(key, "n").distinct()

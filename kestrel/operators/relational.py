@@ -54,6 +54,12 @@ def map_cos(df: DataFrame, col: str, alias: str = "cos_value") -> DataFrame:
     return df.withColumn(alias, F.cos(F.col(col).cast("double")))
 
 
+def assemble_vectors(df: DataFrame, cols: Sequence[str], fill: float = 0.0, alias: str = "features") -> DataFrame:
+    """Columns to one ARRAY<DOUBLE>, missing (NULL or NaN) as ``fill``."""
+    parts = [F.coalesce(F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(fill)), F.lit(fill)) for c in cols]
+    return df.withColumn(alias, F.array(*parts))
+
+
 def minmax_scale(df: DataFrame, col: str, by: Sequence[str] = (), alias: str = "scaled") -> DataFrame:
     """(x - min) / (max - min) within each ``by`` group; NULL when max = min."""
     if by:

@@ -273,15 +273,23 @@ def _values_matrix(lists: pa.Array, d: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def decompose_series(df: DataFrame, basis: DataFrame, k: int = 3, by: str = "measurement",
-                     col: str = "values", d: int = N_DAYS) -> DataFrame:
+                     col: str = "values", d: int = N_DAYS, missing: str = "zero") -> DataFrame:
     """Coefficients on the first k components and the residual shares.
 
-    c_j = v_j . (zero_fill(f) - mean); over observed days total_var = sum f^2,
+    c_j = v_j . (zero_fill(f) - mean), so a missing day adds -mean to the
+    projection; with ``missing='mean'`` a missing day is read as the mean
+    and adds nothing. Over observed days total_var = sum f^2,
     R0 = sum (f - mean)^2 and R_j after removing j components; res_mean =
     R0 / total_var, res_j = R_j / R0 (NULL on a zero divisor). The basis
     (k + 1 vectors per group) is a small model shipped to every task; each
     Arrow batch is decomposed with a few matrix products.
     """
+    if missing not in ("zero", "mean"):
+        raise ValueError("missing must be 'zero' or 'mean'")
+
+    def fill_of(mean):
+        return mean if missing == "mean" else 0.0
+
     model = _basis_model(basis, by)
     keys = [c for c in df.columns if c != col]
     out_cols = ["total_var", "res_mean"] + [f"res_{j + 1}" for j in range(k)] + [f"coeff_{j + 1}" for j in range(k)]
@@ -304,7 +312,7 @@ def decompose_series(df: DataFrame, basis: DataFrame, k: int = 3, by: str = "mea
                 vecs = vecs[:k]
                 f = x[sel]
                 obs = ~np.isnan(f)
-                coeff = (np.where(obs, f, 0.0) - mean) @ vecs.T
+                coeff = (np.where(obs, f, fill_of(mean)) - mean) @ vecs.T
                 total = np.where(obs, f * f, 0.0).sum(axis=1)
                 r = np.where(obs, f - mean, 0.0)
                 r0 = (r * r).sum(axis=1)

@@ -116,3 +116,31 @@ def sql_query(spark: SparkSession, text: str, args: dict | None = None, **tables
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(text, args=args) if args else spark.sql(text)
+
+
+def ingest_wide_records(spark: SparkSession, path, spec: list[tuple[str, str, int]],
+                        timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> DataFrame:
+    """Positional CSV without header to a typed table, folding column runs into arrays.
+
+    ``spec`` lists (name, type, width) in field order: width 1 is one column
+    of that type (string, bigint, double, boolean, timestamp_ntz); a larger
+    width folds that many consecutive fields into ARRAY<type>. Booleans are
+    integers where non-zero is true; unreadable fields become NULL.
+    """
+    n = sum(w for _, _, w in spec)
+    raw = spark.read.schema(", ".join(f"_c{i} string" for i in range(n))).option("header", False).csv(path)
+
+    def typed(c, t: str):
+        c = F.trim(c)
+        if t == "timestamp_ntz":
+            return F.try_to_timestamp(c, F.lit(timestamp_format)).cast("timestamp_ntz")
+        if t == "boolean":
+            return c.try_cast("bigint") != 0
+        return c.try_cast(t)
+
+    cols, pos = [], 0
+    for name, t, width in spec:
+        fields = [typed(F.col(f"_c{pos + k}"), t) for k in range(width)]
+        cols.append((F.array(*fields) if width > 1 else fields[0]).alias(name))
+        pos += width
+    return raw.select(*cols)

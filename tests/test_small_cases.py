@@ -230,3 +230,49 @@ def test_user_documents_follow_post_order(spark):
         mine = [r for r in rows if r[2] == u]
         mine.sort(key=lambda r: (r[1] is None, int(r[1]) if r[1] else 0, r[0]))
         assert got[u] == (len(mine), " ".join(r[3] for r in mine))
+
+
+def test_positional_records_fold_arrays(spark, tmp_path):
+    # Made-up positional records for the test.
+    (tmp_path / "r.csv").write_text("2020-01-02 03:04:05.000000,owl,7,1.5,2.5,3.5,0\nbad,fox,x,1,,3,2\n")
+    from kestrel.sources.files import ingest_wide_records
+    spec = [("time", "timestamp_ntz", 1), ("species", "string", 1), ("bout", "bigint", 1),
+            ("msn", "double", 3), ("flag", "boolean", 1)]
+    rows = ingest_wide_records(spark, str(tmp_path / "r.csv"), spec).orderBy("species", ascending=False).collect()
+    assert str(rows[0].time) == "2020-01-02 03:04:05" and rows[0].msn == [1.5, 2.5, 3.5] and rows[0].flag is False
+    assert rows[1].time is None and rows[1].bout is None and rows[1].msn == [1.0, None, 3.0] and rows[1].flag is True
+
+
+def test_assemble_vectors_fills_missing(spark):
+    df = spark.createDataFrame([(1.0, None, float("nan"))], "a double, b double, c double")
+    assert R.assemble_vectors(df, ["a", "b", "c"]).first().features == [1.0, 0.0, 0.0]
+
+
+def test_full_cover_counts_both_ends(spark):
+    prices = [1, 3, 2.5, 9, 9, 5, 16, 12, 1.5]
+    df = spark.createDataFrame([("T", i, float(p)) for i, p in enumerate(prices)], "ticker string, date int, price double")
+    steps = {r.n: r.boxes for r in PX.box_counts(df, scales=(2, 4)).collect()}
+    full = {r.n: r.boxes for r in PX.box_counts(df, scales=(2, 4), cover="full").collect()}
+    assert all(full[n] >= steps[n] for n in (2, 4))
+
+
+def test_decompose_matches_numpy_for_both_gap_rules(spark):
+    rng = np.random.default_rng(5)
+    d = 365
+    vecs = np.linalg.qr(rng.normal(size=(d, 3)))[0].T
+    mean = rng.normal(size=d)
+    basis = spark.createDataFrame([("M", [float(v) for v in mean], [[float(v) for v in row] for row in vecs])],
+                                  "measurement string, mean array<double>, basis array<array<double>>")
+    f = rng.normal(size=d) + mean
+    f[[3, 50, 200]] = np.nan
+    df = spark.createDataFrame([("M", [None if np.isnan(v) else float(v) for v in f])], "measurement string, values array<double>")
+    obs = ~np.isnan(f)
+    for rule, fill in (("zero", np.zeros(d)), ("mean", mean)):
+        r = S.decompose_series(df, basis, 3, missing=rule).first()
+        c = (np.where(obs, f, fill) - mean) @ vecs.T
+        assert [r.coeff_1, r.coeff_2, r.coeff_3] == pytest.approx(list(c))
+        resid = np.where(obs, f - mean, 0.0)
+        r0 = (resid ** 2).sum()
+        assert r.res_mean == pytest.approx(r0 / np.nansum(f ** 2))
+        resid = resid - np.where(obs, c[0] * vecs[0], 0.0)
+        assert r.res_1 == pytest.approx((resid ** 2).sum() / r0)
