@@ -191,3 +191,30 @@ SELECT ticker, max(boxes) FILTER (WHERE n = 4) AS boxes_1, max(boxes) FILTER (WH
   CASE WHEN boxes_1 > 0 AND boxes_2 > 0 THEN ln(boxes_2 / boxes_1) / ln(1024 / 4) END AS dimension
 FROM ({BOX_COUNTS_SQL}) GROUP BY ticker
 """
+
+
+QUOTE_SCHEMA = ("date date, open double, high double, low double, close double, volume double, "
+                "ex_dividend double, split_ratio double, adj_open double, adj_high double, adj_low double, "
+                "adj_close double, adj_volume double")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """spark-submit entry: --prices <folder of <TICKER>.csv> --info <dir with ticker_info.parquet> --out <folder>."""
+    import argparse
+
+    from kestrel.sources.files import scan_keyed_files
+
+    ap = argparse.ArgumentParser(description="Stock returns, components, neighbours and dimensions")
+    ap.add_argument("--prices", required=True)
+    ap.add_argument("--info", required=True)
+    ap.add_argument("--out", required=True)
+    args = ap.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    deny = spark.createDataFrame([(t,) for t in DENY], "key string")
+    files = scan_keyed_files(spark, args.prices, QUOTE_SCHEMA, exclude=deny)
+    quotes = files.select(F.concat(F.lit("quotes/"), F.col("key"), F.lit(".csv")).alias("source_file"), "date", "adj_open")
+    print(run_stock_job(spark, quotes, args.info, args.out).count(), "neighbour rows written")
+
+
+if __name__ == "__main__":
+    main()

@@ -376,3 +376,20 @@ SELECT station, measurement, ((year - min(year) OVER (PARTITION BY measurement))
        value
 FROM o
 """
+
+
+def main(argv: list[str] | None = None) -> None:
+    """spark-submit entry: --input <weather Parquet> --out <folder>."""
+    import argparse
+
+    ap = argparse.ArgumentParser(description="Weather components and decomposition job")
+    ap.add_argument("--input", required=True)
+    ap.add_argument("--out", required=True)
+    args = ap.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    raw = spark.read.parquet(args.input).select(*KEYS, *META, "vector")
+    print(run_weather_job(spark, raw, args.out).count(), "series decomposed")
+
+
+if __name__ == "__main__":
+    main()

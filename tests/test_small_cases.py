@@ -276,3 +276,26 @@ def test_decompose_matches_numpy_for_both_gap_rules(spark):
         assert r.res_mean == pytest.approx(r0 / np.nansum(f ** 2))
         resid = resid - np.where(obs, c[0] * vecs[0], 0.0)
         assert r.res_1 == pytest.approx((resid ** 2).sum() / r0)
+
+
+def test_keyed_files_take_key_from_name_and_apply_lists(spark, tmp_path):
+    # Made-up price files for the test.
+    (tmp_path / "AAA.csv").write_text("date,adj_open\n2020-01-02,1.0\n2020-01-03,2.0\n")
+    (tmp_path / "BBB.csv").write_text("date,adj_open\n2020-01-02,5.0\n")
+    (tmp_path / "CCC.csv").write_text("date,adj_open\n2020-01-02,7.0\n")
+    from kestrel.sources.files import scan_keyed_files
+    deny = spark.createDataFrame([("BBB",)], "key string")
+    rows = scan_keyed_files(spark, str(tmp_path), "date date, adj_open double", exclude=deny).collect()
+    assert sorted((r.key, r.adj_open) for r in rows) == [("AAA", 1.0), ("AAA", 2.0), ("CCC", 7.0)]
+    allow = spark.createDataFrame([("CCC",)], "key string")
+    assert [r.key for r in scan_keyed_files(spark, str(tmp_path), "date date, adj_open double", include=allow).collect()] == ["CCC"]
+
+
+def test_manifest_reads_listed_files(spark, tmp_path):
+    # Made-up line files for the test.
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    (tmp_path / "b.txt").write_text("three\n")
+    (tmp_path / "list.txt").write_text(f"{tmp_path / 'a.txt'}\n\n{tmp_path / 'b.txt'}\n")
+    from kestrel.sources.files import scan_manifest
+    rows = scan_manifest(spark, str(tmp_path / "list.txt")).collect()
+    assert sorted(r.value for r in rows) == ["one", "three", "two"]
