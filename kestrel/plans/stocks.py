@@ -28,7 +28,9 @@ def daily_prices(quotes: DataFrame, deny: tuple[str, ...] = DENY) -> DataFrame:
     """One adjusted-open price per ticker and date (largest of any repeats)."""
     q = quotes.select(key_from_path(F.col("source_file")).alias("ticker"), "date", F.col("adj_open").alias("price"))
     q = q.where(F.col("price").isNotNull() & (F.col("price") > 0) & ~F.col("ticker").isin(*deny))
-    return q.groupBy("ticker", "date").agg(F.max("price").alias("price"))
+    # One shuffle by ticker serves both the per-day dedup and the per-ticker
+    # windows that follow (repeats are rare, so map-side combining gains little).
+    return q.repartition("ticker").groupBy("ticker", "date").agg(F.max("price").alias("price"))
 
 
 def _quotes(spark, data_dir):
