@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -135,3 +135,21 @@ def depth_sweep(split_df: DataFrame, depths: Sequence[int], make_fn) -> DataFram
     finally:
         cached.unpersist()
     return spark.createDataFrame(parts, "depth int, split string, n_rows bigint, error double, seconds double")
+
+
+def save_model(model, path: str, describe: bool = True) -> str:
+    """Store a fitted tree model and, optionally, a text description of its trees."""
+    model.write().overwrite().save(f"{path}/model")
+    if describe and hasattr(model, "toDebugString"):
+        spark = SparkSession.getActiveSession()
+        spark.createDataFrame([(model.toDebugString,)], "description string") \
+            .coalesce(1).write.mode("overwrite").text(f"{path}/description")
+    return path
+
+
+def load_model(path: str, kind: str = "boosted"):
+    """Reload a model stored by :func:`save_model` ('boosted' or 'forest')."""
+    from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+
+    cls = GBTClassificationModel if kind == "boosted" else RandomForestClassificationModel
+    return cls.load(f"{path}/model")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.relational import filter_positive_cos, map_cos, top_k_per_group
+from kestrel.operators.relational import filter_positive_cos, latency_profile, map_cos
 from kestrel.sources.files import read_table
 
 N_FIELDS = 42
@@ -49,17 +49,8 @@ def quarantined_records(lines: DataFrame) -> DataFrame:
 
 
 def duration_profile(valid: DataFrame, k: int = LONGEST_K) -> DataFrame:
-    """Per label: n, mean, population std and the k longest durations.
-
-    The k longest come from a per-label row limit that the planner applies
-    partially in every map task, so a label with most of the rows still
-    ships only k rows per task to the final merge.
-    """
-    stats = valid.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.avg("duration").alias("mean"),
-                                       F.stddev_pop("duration").alias("std_pop"))
-    top = top_k_per_group(valid, ["label"], [F.desc("duration"), F.asc("line_id")], k, "_r")
-    longest = top.groupBy("label").agg(F.sort_array(F.collect_list("duration"), asc=False).alias("longest"))
-    return stats.join(longest, "label").select("label", "n", "mean", "std_pop", "longest")
+    """Per label: n, mean, population std and the k longest durations."""
+    return latency_profile(valid, "label", "duration", k, tie="line_id")
 
 
 def _conn(spark, data_dir):

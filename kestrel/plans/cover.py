@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,11 +72,8 @@ def cover_model_store(spark: SparkSession, data_dir: str, folder: str | None = N
     """Save the model and a text description of its trees, reload, compare predictions."""
     rows = _cover_split_rows(spark, data_dir)
     model = _cover_model(rows)
-    path = folder or scratch_path(spark, "cover-model")
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(model.toDebugString,)], "description string") \
-        .coalesce(1).write.mode("overwrite").text(f"{path}/description")
-    reloaded = GBTClassificationModel.load(f"{path}/model")
+    path = C.save_model(model, folder or scratch_path(spark, "cover-model"))
+    reloaded = C.load_model(path, "boosted")
     test = C.with_vector(rows.where(F.col("split") == "test"))
     first = model.transform(test).select("line_id", "prediction")
     second = reloaded.transform(test).select("line_id", F.col("prediction").alias("reloaded_prediction"))
