@@ -58,14 +58,17 @@ def frequent_tokens(counts: DataFrame, min_users: int = 100, n: int = 20) -> Dat
 
 def relative_popularity(pairs: DataFrame, user_groups: DataFrame, min_users: int = 100,
                         default_group: int = 7) -> DataFrame:
-    """log2(users of a group using a token / all users using it), frequent tokens only."""
-    frequent = token_user_counts(pairs).where(F.col("n_users") >= min_users)
-    # The frequent set is derived, so its size is known only at run time: AQE
-    # turns this join into a broadcast when the aggregated side is small.
-    kept = pairs.join(frequent, "token", "inner")
-    grouped = assign_groups(kept, user_groups, "user_id", "group_id", default_group)
-    return (grouped.groupBy("group_id", "token", "n_users")
-            .agg(F.count(F.lit(1)).alias("n_group_users"))
+    """log2(users of a group using a token / all users using it), frequent tokens only.
+
+    Both counts are aggregated before they meet: users per (group, token)
+    and users per token, each partially aggregated in the map tasks. The
+    final join is between two tables bounded by groups x vocabulary, so a
+    token that every user writes never gathers its users in one task.
+    """
+    totals = token_user_counts(pairs).where(F.col("n_users") >= min_users)
+    grouped = assign_groups(pairs, user_groups, "user_id", "group_id", default_group)
+    per_group = grouped.groupBy("group_id", "token").agg(F.count(F.lit(1)).alias("n_group_users"))
+    return (per_group.join(totals, "token")
             .withColumn("score", F.log2(F.col("n_group_users") / F.col("n_users")))
             .select("group_id", "token", "n_group_users", "n_users", "score"))
 
