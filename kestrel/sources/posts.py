@@ -41,7 +41,10 @@ def parse_post_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """
     j = F.from_json(F.col(value), POST_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = lines.select("line_id", j.alias("j"))
+    # The one-element explode is a barrier: filters on parsed fields cannot be
+    # pushed below it, so each line is parsed exactly once (the parse is not
+    # code-generated, and a pushed filter would repeat it per referenced field).
+    parsed = lines.select("line_id", F.explode(F.array(j)).alias("j"))
     text_type = F.expr("schema_of_variant(j.text)")
     user_type = F.expr("schema_of_variant(j.user.id_str)")
     reason = (F.when(F.col("j").isNull() | F.col("j._corrupt_record").isNotNull(), F.lit("unparsable"))
