@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.mathx import array_dot, array_sum_squares, zero_fill
+from kestrel.functions.mathx import array_dot, zero_fill
 
 N_DAYS = 365
 

@@ -1,7 +1,6 @@
 """Laws of queries that have no SQL: PCA, sampling, models, neighbours, pairs, streams."""
 
 import math
-import os
 import tempfile
 
 import numpy as np
