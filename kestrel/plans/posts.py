@@ -81,6 +81,27 @@ def distinctive_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return TX.distinctive_tokens(relative_popularity(spark, data_dir), TOP_K)
 
 
+_FILE_HOUR = r"(\d{4})-(\d{2})-(\d{2})/part-(\d{2})\.jsonl$"
+
+
+def file_hour(source_file) -> "F.Column":
+    """The hour a post file covers, from its name (.../YYYY-MM-DD/part-HH.jsonl)."""
+    part = [F.regexp_extract(source_file, _FILE_HOUR, i).try_cast("int") for i in range(1, 5)]
+    return F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], F.lit(0), F.lit(0))
+
+
+def post_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid posts per file hour: all, late ones (created before the file's hour)
+    and those without a readable creation time."""
+    lines = _lines(spark, data_dir)
+    valid = valid_posts(lines, keep=("source_file",)).withColumn("file_hour", file_hour(F.col("source_file")))
+    return (valid.groupBy("file_hour")
+            .agg(F.count(F.lit(1)).alias("n_posts"),
+                 F.count(F.when(F.col("created_at") < F.col("file_hour"), 1)).alias("n_late"),
+                 F.count(F.when(F.col("created_at").isNull(), 1)).alias("n_no_time"))
+            .orderBy("file_hour"))
+
+
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed tokens of every valid post (line_id, position, token, kind)."""
     return TX.tokenize(_valid(spark, data_dir), "text", ("line_id",))
@@ -227,3 +248,15 @@ SELECT user_id, count(*)::BIGINT AS n_posts,
        string_agg(text, ' ' ORDER BY try_cast(post_id AS HUGEINT) NULLS LAST, line_id) AS document
 FROM ({VALID_POSTS_SQL}) GROUP BY user_id
 """
+
+_HOUR_RE = r"(\d{4}-\d{2}-\d{2})/part-(\d{2})\.jsonl$"
+
+POST_HOUR_COUNTS_SQL = f"""
+WITH v AS ({VALID_POSTS_SQL.replace("SELECT line_id,", "SELECT line_id, source_file,", 1)}),
+     h AS (SELECT *, try_strptime(regexp_extract(source_file, '{_HOUR_RE}', 1) || ' ' ||
+                                  regexp_extract(source_file, '{_HOUR_RE}', 2), '%Y-%m-%d %H') AS file_hour FROM v)
+SELECT file_hour, count(*)::BIGINT AS n_posts,
+       count(*) FILTER (WHERE created_at < file_hour)::BIGINT AS n_late,
+       count(*) FILTER (WHERE created_at IS NULL)::BIGINT AS n_no_time
+FROM h GROUP BY 1 ORDER BY 1
+"""

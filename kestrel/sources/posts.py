@@ -34,17 +34,18 @@ def parse_created_at(c: Column) -> Column:
     return F.when(c.rlike(_CREATED_AT), ts)
 
 
-def parse_post_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_post_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line with ``reason`` (NULL when valid) and the post fields.
 
-    Output: line_id, reason, post_id, user_id, text, created_at.
+    Output: line_id, reason, post_id, user_id, text, created_at, then any
+    ``keep`` columns of the input carried along unchanged.
     """
     j = F.from_json(F.col(value), POST_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     # The one-element explode is a barrier: filters on parsed fields cannot be
     # pushed below it, so each line is parsed exactly once (the parse is not
     # code-generated, and a pushed filter would repeat it per referenced field).
-    parsed = lines.select("line_id", F.explode(F.array(j)).alias("j"))
+    parsed = lines.select("line_id", *keep, F.explode(F.array(j)).alias("j"))
     text_type = F.expr("schema_of_variant(j.text)")
     user_type = F.expr("schema_of_variant(j.user.id_str)")
     reason = (F.when(F.col("j").isNull() | F.col("j._corrupt_record").isNotNull(), F.lit("unparsable"))
@@ -52,21 +53,23 @@ def parse_post_lines(lines: DataFrame, value: str = "value") -> DataFrame:
               .when(F.coalesce(text_type, F.lit("")) != "STRING", F.lit("no_text")))
     out = parsed.select(
         "line_id",
+        *keep,
         reason.alias("reason"),
         F.col("j.id_str").alias("post_id"),
         F.expr("try_variant_get(j.user.id_str, '$', 'string')").alias("user_id"),
         F.expr("try_variant_get(j.text, '$', 'string')").alias("text"),
         F.col("j.created_at").alias("created_at_raw"),
     )
-    return out.withColumn("created_at", parse_created_at(F.col("created_at_raw"))).drop("created_at_raw")
+    out = out.withColumn("created_at", parse_created_at(F.col("created_at_raw"))).drop("created_at_raw")
+    return out.select("line_id", "reason", "post_id", "user_id", "text", "created_at", *keep)
 
 
 VALID_COLUMNS = ["line_id", "post_id", "user_id", "text", "created_at"]
 
 
-def valid_posts(lines: DataFrame) -> DataFrame:
-    """Well-formed posts: line_id, post_id, user_id, text, created_at."""
-    return parse_post_lines(lines).where(F.col("reason").isNull()).select(*VALID_COLUMNS)
+def valid_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Well-formed posts: line_id, post_id, user_id, text, created_at (and ``keep``)."""
+    return parse_post_lines(lines, keep=keep).where(F.col("reason").isNull()).select(*VALID_COLUMNS, *keep)
 
 
 def quarantined_posts(lines: DataFrame) -> DataFrame:
