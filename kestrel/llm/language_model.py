@@ -141,7 +141,7 @@ def held_keys(table: pa.Table) -> Iterable[lookup.Keys]:
 
 def bucket_of(kind: int, keys: np.ndarray) -> np.ndarray:
     """Contexts go by their two nearest bytes, so that all shorter contexts of a key lie together; words by themselves."""
-    return keys >> np.uint64(8 * (ORDER - 1)) if kind == CONTEXT else keys
+    return lookup.mixed(keys >> np.uint64(8 * (ORDER - 1)) if kind == CONTEXT else keys)
 
 
 def scored_texts(docs: DataFrame, held_out_fold: int = HELD_OUT_FOLD) -> DataFrame:

@@ -70,9 +70,22 @@ class Values:
         return self.values[at]
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, all lowest bytes first, then all second bytes and so on: mostly zeros at the end."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    parts = np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(parts).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def dealt(kind: int, keys: np.ndarray, bucket_of: Callable[[int, np.ndarray], np.ndarray], n: int):
-    """``bucket, places`` of the keys of each bucket that any key falls into, in order of the keys."""
-    bucket = (mixed(bucket_of(kind, keys)) % np.uint64(n)).astype(np.int64)
+    """``bucket, places`` of the keys of each bucket that any key falls into, in order of the keys.
+
+    ``bucket_of`` gives evenly spread 64-bit numbers; equal shares of their range are the ``n`` buckets.
+    """
+    bucket = (((bucket_of(kind, keys) >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     ends = np.flatnonzero(np.append(bucket[order][1:] != bucket[order][:-1], True)[:len(order)]) + 1
     for a, b in zip([0, *ends[:-1]], ends):
@@ -90,14 +103,13 @@ def ask(docs: DataFrame, n: int, keys_of: Callable[[pa.Table], Iterable[Keys]],
         rows = []
         for kind, keys, counts in keys_of(table):
             for bucket, places in dealt(kind, keys, bucket_of, n):
-                # Differences of sorted keys are small numbers, which compress well.
-                rows.append((group[0].as_py(), kind, bucket, np.diff(keys[places], prepend=np.uint64(0)).tobytes(), counts[places].astype(np.uint32).tobytes()))
+                rows.append((group[0].as_py(), kind, bucket, packed(keys[places]), counts[places].astype(np.uint32).tobytes()))
         columns = list(zip(*rows)) or [[]] * 5
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
                         names=["group", "kind", "bucket", "keys", "counts"])
 
     def reply(_, table):
-        keys = [np.cumsum(np.frombuffer(k.as_buffer(), np.uint64), dtype=np.uint64) for k in table.column("keys")]
+        keys = [unpacked(k) for k in table.column("keys")]
         counts = [np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in table.column("counts")]
         every, number = counted(list(zip(keys, counts)))
         values, distinct, total = answer(table.column("kind")[0].as_py(), every, number)
