@@ -188,8 +188,9 @@ def span_lists(spans: DataFrame) -> DataFrame:
 
 def redacted(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets; all other columns stay as they are."""
-    found = span_lists(personal_data(docs).where("kind is not null")).select(F.col("doc_id").alias("_id"), F.col("all").alias("_spans"))
-    found = found.dropDuplicates(["_id"])
+    row = F.xxhash64("doc_id", "text")
+    spans = personal_data(docs.select(row.alias("doc_id"), "text")).where("kind is not null")
+    found = span_lists(spans).select(F.col("doc_id").alias("_id"), F.col("all").alias("_spans")).dropDuplicates(["_id"])
     # Of overlapping spans the earlier one is replaced and the later one's rest goes with it.
     text = F.aggregate(
         "_spans", F.struct(F.lit(1).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")),
@@ -197,7 +198,7 @@ def redacted(docs: DataFrame) -> DataFrame:
             (s["end"] + 1).alias("at"), F.when(s["start"] + 1 < a["at"], a["parts"]).otherwise(F.concat(a["parts"], F.array(
                 F.substring(F.col("text"), a["at"].cast("int"), (s["start"] + 1 - a["at"]).cast("int")), F.concat(F.lit("["), s["kind"], F.lit("]"))))).alias("parts"))),
         lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(F.col("text"), a["at"].cast("int"), F.lit(2**31 - 1))))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
+    joined = docs.join(found, row == F.col("_id"), "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text)).select(docs.columns)
 
 
