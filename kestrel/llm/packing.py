@@ -33,8 +33,12 @@ RANK_GROUPS = 1024
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+# A word that is one token by itself and stands between the words encoded together.
+MARK = "\x01"
+
+
 class WordCoder:
-    """Ids of a text as packed uint32, by a tokenizer that drops white space: each distinct word is encoded once."""
+    """Ids of texts as packed uint32, by a tokenizer that drops white space: each distinct word is encoded once."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -43,20 +47,31 @@ class WordCoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
+        """Encode the words not met before, a thousand at a time with marks between them."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, coded))
-
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        if not self.known.keys() >= (distinct := set(words)):
-            self.learn(distinct)
-        return b"".join([self.known[w] for w in words])
+        plain = [w for w in new if MARK.encode() not in w]
+        for at in range(0, len(plain), 1000):
+            some = plain[at:at + 1000]
+            ids = np.array(self.tokenizer.encode(f" {MARK} ".join([w.decode() for w in some]), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark)
+            raw = ids.tobytes()
+            self.known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(some, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)]))
+        for w in new:
+            if w not in self.known:
+                self.known[w] = np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of each text. Case is folded first where no special token, which minds it, can occur."""
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        self.learn(set().union(*split))
+        for words in split:
+            yield b"".join([self.known[w] for w in words])
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -73,8 +88,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
             names = batch.column("doc_id").to_pylist()
             for first, last, data, bounds in utf8_blocks(batch.column("text")):
                 raw, rows = data.tobytes(), []
-                for doc_id, a, b in zip(names[first:last], bounds[:-1].tolist(), bounds[1:].tolist()):
-                    ids = coder.encode(raw[a:b]) + end
+                texts = [raw[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                for doc_id, ids in zip(names[first:last], coder.encode(texts)):
+                    ids += end
                     for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at:at + 4 * capacity]
                         rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part), *[part] * with_ids))

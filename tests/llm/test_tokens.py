@@ -53,7 +53,7 @@ CODERS = {}
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text(alphabet=st.sampled_from(list("abT's  \n\n\t.'  é1,<|>\ŕİ")) | st.characters(codec="utf-8"), max_size=40))
+@given(st.text(alphabet=st.sampled_from(list("abT's  \n\n\t.'  é1,<|>\x01Σ\ŕİ")) | st.characters(codec="utf-8"), max_size=40))
 def test_any_text_encodes_like_the_library(text):
     for name, kind in (("byte_bpe_50k.json", bpe.FragmentCoder), ("word_bpe_49k.json", packing.WordCoder)):
         if name not in CODERS:
@@ -64,7 +64,7 @@ def test_any_text_encodes_like_the_library(text):
             if kind is bpe.FragmentCoder:
                 assert coder.encode(np.frombuffer(t.encode(), np.uint8)) == (",".join(map(str, want)), len(want), library.decode(want, skip_special_tokens=False))
             else:
-                assert np.frombuffer(coder.encode(t.encode()), "<u4").tolist() == want
+                assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode([t.encode(), b"a"])] == [want, [320]]
 
 
 def check_packing(rows, texts, capacity):
