@@ -52,7 +52,7 @@ def short(tokens: np.ndarray) -> np.ndarray:
     return tokens >> np.uint64(16)
 
 
-def held_tokens(table: pa.Table) -> Iterable[lookup.Keys]:
+def held_tokens(table: pa.Table, count: bool = True) -> Iterable[lookup.Keys]:
     parts = [lookup.tally(short(shingles(data, bounds)[1])) for _, _, data, bounds in utf8_blocks(table.column("text"))]
     return [(TOKEN, *lookup.counted(parts))]
 
@@ -66,13 +66,13 @@ def texts_held(kind: int, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndar
     return np.minimum(counts, 255).astype(np.uint8), 0, 0
 
 
-SETS = "doc_id long, n_shingles long, class long, tokens array<long>, " + ", ".join(f"first_{k} array<long>" for k in range(ORDERS))
+SETS = "doc_id long, n_shingles long, shared long, class long, tokens array<long>, " + ", ".join(f"first_{k} array<long>" for k in range(ORDERS))
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles`` of every text, and for those that may have a partner their set and its first tokens by each order.
 
-    ``class`` is the same for equal sets.
+    ``class`` is the same for equal sets, ``shared`` the number of tokens also found in other texts.
     """
     rows, n = lookup.in_groups(docs)
     answers = lookup.ask(rows, n, held_tokens, bucket_of, texts_held)
@@ -87,7 +87,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             for a, b, s in zip(ends[:-1].tolist(), ends[1:].tolist(), np.diff(shared).tolist()):
                 size = b - a
                 if not size or 100 * s < PERCENT * size:  # too few tokens are found elsewhere
-                    result.append((size, *[None] * (2 + ORDERS)))
+                    result.append((size, s, *[None] * (2 + ORDERS)))
                     continue
                 own, seen = token[a:b], common[a:b]
                 most, prefixes, tie = size + (-PERCENT * size) // 100 + 1, [], own
@@ -96,9 +96,9 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                     prefixes.append(own[order][seen[order] > 1].view(np.int64))
                     tie = lookup.mixed(tie)
                 name = int(lookup.mixed(own).sum(dtype=np.uint64).view(np.int64))
-                result.append((size, name, own.view(np.int64), *prefixes))
-        columns = list(zip(*result)) or [[]] * (3 + ORDERS)
-        kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * (1 + ORDERS)]
+                result.append((size, s, name, own.view(np.int64), *prefixes))
+        columns = list(zip(*result)) or [[]] * (4 + ORDERS)
+        kinds = [pa.int64(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * (1 + ORDERS)]
         return pa.table([table.column("doc_id"), *[pa.array(c, t) for c, t in zip(columns, kinds)]], names=[c.split()[0] for c in SETS.split(", ")])
 
     return through_table(lookup.tell(rows, answers, n, held_tokens, bucket_of, {TOKEN: np.uint8}, finish, SETS), "shingle-sets")
@@ -121,20 +121,23 @@ def similar_classes(sets: DataFrame) -> DataFrame:
     compare every member with one of its group; then the members outside the main component of a group are
     compared with all others there. No link between two components can be missed.
     """
-    members = through_table(sets.select("class", F.size("tokens").alias("n"), F.explode("first_0").alias("token")), "first-tokens")
+    members = through_table(sets.select("class", F.struct(F.size("tokens").alias("n"), "shared").alias("size"), F.explode("first_0").alias("token")), "first-tokens")
     links, roots = None, None
+    central = F.col("size.n") - F.col("size.shared")  # what others copied has few tokens of its own
     for turn in range(STAR_ROUNDS + 1):
         placed = members.withColumn("root", F.col("class")) if roots is None else \
             members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-        groups = placed.groupBy("token").agg(F.min_by(F.struct("class", "root", "n"), F.xxhash64("class", F.lit(turn))).alias("hub"), F.min("root").alias("low"), F.max("root").alias("high")) \
+        groups = placed.groupBy("token").agg(F.min_by(F.struct("class", "root", "size"), F.struct(central if turn == 0 else F.lit(0), F.xxhash64("class", F.lit(turn)))).alias("hub"), F.min("root").alias("low"), F.max("root").alias("high")) \
             .where("low <> high").select("token", "hub")
         outside = placed.join(groups, "token").where(F.col("root") != F.col("hub.root"))
         if turn < STAR_ROUNDS:
-            pairs = outside.select("class", "n", F.col("hub.class").alias("other"), F.col("hub.n").alias("m"))
+            pairs = outside.select("class", "size", F.col("hub.class").alias("other"), F.col("hub.size").alias("other_size"))
         else:
-            others = placed.select("token", F.col("class").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"))
+            others = placed.select("token", F.col("class").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
             pairs = outside.join(others, "token").where("root <> other_root")
-        alike = (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))
+        # Only tokens found elsewhere can be common, which bounds how similar two sets may be.
+        most = F.least("size.shared", "other_size.shared")
+        alike = 100 * most >= PERCENT * (F.col("size.n") + F.col("other_size.n") - most)
         pairs = through_table(pairs.where(alike).select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct(), "set-pairs")
         found = through_table(verified(pairs, sets), "set-links")
         links = found if links is None else links.unionByName(found)
@@ -151,7 +154,7 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
     """
     every = shingle_sets(docs)
     sets = through_table(every.where("class is not null").groupBy("class").agg(
-        *[F.first(c).alias(c) for c in ("tokens", *[f"first_{k}" for k in range(ORDERS)])], F.min("doc_id").alias("least")), "distinct-sets")
+        *[F.first(c).alias(c) for c in ("tokens", *[f"first_{k}" for k in range(ORDERS)])], F.first("shared").alias("shared"), F.min("doc_id").alias("least")), "distinct-sets")
     known = sets.select("class", "least").join(similar_classes(sets).withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = known.groupBy("root").agg(F.min("least").alias("component_id"))
     return every.select("doc_id", "n_shingles", "class").join(known.join(smallest, "root").select("class", "component_id"), "class", "left") \
