@@ -29,20 +29,18 @@ CONTEXT, WORD = 0, 1
 END_WORD = np.uint64(1)
 
 
-def byte_contexts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``owner, key`` of every byte and end of the texts: the bytes before it, nearest highest, then the byte itself."""
-    texts = len(bounds) - 1
-    owner = np.repeat(np.arange(texts), np.diff(bounds) + ORDER + 1)
-    line = np.full(len(owner), START, np.uint8)
-    ends = bounds[1:] + np.arange(1, texts + 1) * (ORDER + 1) - 1
-    line[np.arange(len(data)) + np.repeat(np.arange(texts), np.diff(bounds)) * (ORDER + 1) + ORDER] = LOWER[data]
-    line[ends] = END
-    key = np.zeros(max(len(line) - ORDER, 0), np.uint64)
-    for back in range(1, ORDER + 1):
-        key = (key << np.uint64(8)) | line[ORDER - back:len(line) - back]
-    key = (key << np.uint64(8)) | line[ORDER:]
-    real = line[ORDER:] != START
-    return owner[ORDER:][real], key[real]
+def byte_contexts(data: np.ndarray, bounds: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """``sizes, keys``: for each text its bytes and its end, each with the bytes before it (nearest highest) above the byte itself."""
+    sizes = np.diff(bounds)
+    line = np.full(len(data) + len(sizes) * (order + 1), START, np.uint8)
+    line[np.arange(len(data)) + np.repeat(np.arange(len(sizes)) * (order + 1) + order, sizes)] = LOWER[data]
+    line[bounds[1:] + np.arange(1, len(sizes) + 1) * (order + 1) - 1] = END
+    key = np.zeros(max(len(line) - order, 0), np.uint64)
+    for back in range(1, order + 1):
+        key |= line[order - back:len(line) - back]
+        key <<= np.uint64(8)
+    key |= line[order:]
+    return sizes + 1, key[line[order:] != START]
 
 
 def shorter(keys: np.ndarray, order: int) -> np.ndarray:
@@ -116,8 +114,7 @@ def byte_pairs(docs: DataFrame) -> np.ndarray:
         pairs = np.zeros(1 << 16, np.int64)
         for batch in batches:
             for _, _, data, bounds in utf8_blocks(batch.column("text")):
-                _, key = byte_contexts(data, bounds)
-                pairs += np.bincount(shorter(key, 1).astype(np.int64), minlength=1 << 16)
+                pairs += np.bincount(byte_contexts(data, bounds, 1)[1].view(np.int64), minlength=1 << 16)
         held = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(pairs[held])], names=["pair", "n"])
 
@@ -127,13 +124,13 @@ def byte_pairs(docs: DataFrame) -> np.ndarray:
     return pairs.reshape(256, 256)
 
 
-def held_keys(table: pa.Table) -> Iterable[lookup.Keys]:
+def held_keys(table: pa.Table, count: bool = True) -> Iterable[lookup.Keys]:
     """Contexts and words of a group of documents; texts that are held out count 0."""
-    parts, trained = {CONTEXT: [], WORD: []}, ~table.column("held_out").to_numpy()
+    parts, trained = {CONTEXT: [], WORD: []}, ~(table.column("held_out").to_numpy() & count)
     for first, last, data, bounds in utf8_blocks(table.column("text")):
         learn = trained[first:last]
-        owner, key = byte_contexts(data, bounds)
-        parts[CONTEXT].append(lookup.tally(key, learn[owner]))
+        sizes, key = byte_contexts(data, bounds)
+        parts[CONTEXT].append(lookup.tally(key, np.repeat(learn, sizes)))
         owner, key = word_hashes(data, bounds)
         parts[WORD] += [lookup.tally(key, learn[owner]), (np.array([END_WORD]), np.array([learn.sum()]))]
     return [(kind, *lookup.counted(some)) for kind, some in parts.items()]
@@ -168,8 +165,8 @@ def scored_texts(docs: DataFrame, held_out_fold: int = HELD_OUT_FOLD) -> DataFra
         columns = [[np.zeros(0)] for _ in range(4)]
         for first, last, data, bounds in utf8_blocks(table.column("text")):
             texts = last - first
-            owner, key = byte_contexts(data, bounds)
-            score = np.bincount(owner, known[CONTEXT](key), texts)
+            sizes, key = byte_contexts(data, bounds)
+            score = np.add.reduceat(known[CONTEXT](key).astype(float), np.cumsum(sizes) - sizes)
             owner, key = word_hashes(data, bounds)
             owner, key = np.append(owner, np.arange(texts)), np.append(key, np.full(texts, END_WORD))
             c = known[WORD](key)

@@ -92,9 +92,11 @@ def dealt(kind: int, keys: np.ndarray, bucket_of: Callable[[int, np.ndarray], np
         yield int(bucket[order[a]]), order[a:b]
 
 
-def ask(docs: DataFrame, n: int, keys_of: Callable[[pa.Table], Iterable[Keys]], bucket_of, answer: Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, int, int]]) -> DataFrame:
+def ask(docs: DataFrame, n: int, keys_of: Callable[..., Iterable[Keys]], bucket_of, answer: Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, int, int]]) -> DataFrame:
     """``group, kind, bucket, values, distinct, total``: the answers to every group, kept as a table.
 
+    ``keys_of(table, count=True)`` gives the keys of a group; where their counts are not needed, ``count`` is False.
+
     ``answer`` gets the distinct keys of one kind in one bucket with their counts over all documents and
     returns a value per key and two numbers about the bucket.
     """
@@ -128,7 +130,7 @@ def tell(docs: DataFrame, answers: DataFrame, n: int, keys_of, bucket_of, kinds:
     def run(table, replies):
         sent = {(k, b): v for k, b, v in zip(*(replies.column(c).to_pylist() for c in ("kind", "bucket", "values")))}
         known = {}
-        for kind, keys, _ in keys_of(table) if len(table) else ():
+        for kind, keys, _ in keys_of(table, False) if len(table) else ():
             values = np.zeros(len(keys), kinds[kind])
             for bucket, places in dealt(kind, keys, bucket_of, n):
                 values[places] = np.frombuffer(sent[kind, bucket], kinds[kind])
