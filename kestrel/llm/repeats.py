@@ -26,7 +26,7 @@ PIECE = 32
 # Different stretches around one anchor that are sorted together. Those of more common anchors are told apart
 # string by string, which Spark can spread over any number of tasks.
 TOGETHER = 2_000
-TASK_BYTES = 8_000_000
+TASK_BYTES = 6_000_000
 # A text is found again by two hashes of its id and content.
 KEY = ["key", "check"]
 
@@ -100,18 +100,14 @@ def cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         .mapInArrow(run, "key long, check int, anchor long, order struct<doc_id:long,key:long,low:long>, low long, high long, bytes binary")
 
 
-def prefix_ranks(text: np.ndarray) -> np.ndarray:
-    """The rank of every suffix by its first ``LENGTH`` bytes, by prefix doubling."""
-    padded = np.append(text, np.zeros(2 * LENGTH, np.uint8))
-    word = np.zeros(len(text) + LENGTH, np.uint64)
-    for k in range(8):
-        word = (word << np.uint64(8)) | padded[k:k + len(word)]
-    rank, length = np.unique(word, return_inverse=True)[1].astype(np.uint64), 8
-    while length < LENGTH:
-        step = min(length, LENGTH - length)
-        pair = (rank << np.uint64(32)) | np.append(rank[step:], np.zeros(step, np.uint64))
-        rank, length = np.unique(pair, return_inverse=True)[1].astype(np.uint64), length + step
-    return rank[:len(text)].astype(np.int64)
+def prefix_ranks(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A rank for the suffix at each start, the same for those that agree in their first ``LENGTH`` bytes.
+
+    Suffixes are ordered by a hash of these bytes instead of the bytes themselves. That keeps equal ones together,
+    as true suffix order does, and all that is asked of the order is whether neighbours agree that far.
+    """
+    sums, back = running_hash(text)
+    return mixed((sums[starts + LENGTH] - sums[starts]) * back[starts]).view(np.int64)
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
@@ -161,7 +157,7 @@ def repeated_in_blocks(cut: DataFrame, keep_first: bool) -> DataFrame:
         begin = np.append(0, np.cumsum(sizes))[:-1]
         text = np.concatenate(chunks)
         starts = np.concatenate([np.arange(b, b + s - LENGTH + 1) for b, s in zip(begin, sizes)])
-        rank = prefix_ranks(text)[starts]
+        rank = prefix_ranks(text, starts)
         hit = has_earlier(rank, starts)
         if not keep_first:
             hit |= has_earlier(rank, -starts)
