@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,13 +45,8 @@ def ngrams(word_array, k: int) -> Column:
         .otherwise(F.array().cast("array<array<string>>"))
 
 
-# Named HTML entities decoded in post text (name and character).
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ",
-    "hellip": "…", "mdash": "—", "ndash": "–", "lsquo": "‘",
-    "rsquo": "’", "ldquo": "“", "rdquo": "”", "copy": "©",
-    "reg": "®", "trade": "™", "euro": "€", "pound": "£",
-}
+# Every named HTML entity and its character; a no-break space reads as a plain one.
+NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'", "nbsp": " "}
 
 
 def _code_point_to_string(num: Column) -> Column:
@@ -59,13 +56,15 @@ def _code_point_to_string(num: Column) -> Column:
 
 
 def decode_entities(text, amp_as_word: bool = True) -> Column:
-    """Decode numeric (``&#8230;``, ``&#x2026;``) and common named entities.
+    """Decode numeric (``&#8230;``, ``&#x2026;``) and named entities.
 
     ``&amp;`` becomes `` and `` when ``amp_as_word`` (so it tokenizes as a
     word); unknown entities stay as written.
     """
     pieces = F.split(col_of(text), r"(?=&#?[A-Za-z0-9]{1,10};)|(?<=;)", -1)
 
+    named = F.create_map(*[F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair])
+
     def decode_piece(p: Column) -> Column:
         dec = F.regexp_extract(p, r"^&#([0-9]{1,7});$", 1)
         hexa = F.regexp_extract(p, r"^&#[xX]([0-9A-Fa-f]{1,6});$", 1)
@@ -74,25 +73,28 @@ def decode_entities(text, amp_as_word: bool = True) -> Column:
         expr = expr.when(hexa != "", F.coalesce(_code_point_to_string(F.conv(hexa, 16, 10).cast("int")), p))
         if amp_as_word:
             expr = expr.when(name == "amp", F.lit(" and "))
-        for key, value in NAMED_ENTITIES.items():
-            expr = expr.when(name == key, F.lit(value))
-        return expr.otherwise(p)
+        return expr.when(name == "", p).otherwise(F.coalesce(F.try_element_at(named, name), p))
 
     return F.array_join(F.transform(pieces, decode_piece), "")
 
 
+# No letter or digit may touch a token of these classes.
+_FREE_LEFT, _FREE_RIGHT = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+
 # Token classes of post text, in priority order (first match wins).
 TOKEN_CLASSES = [
-    ("phone", r"(?:\+?[01][\-\s.]*)?(?:[\(]?\d{3}[\-\s.\)]*)?\d{3}[\-\s.]*\d{4}"),
-    ("url", r"(?:https?://|www\.)[^\s<>\"]+[^\s<>\".,;:!?\)\]']"),
-    ("emoticon", r"(?:[<>]?[:;=8][\-o\*']?[\)\]\(\[dDpP/\\:\}\{@\|]|[\)\]\(\[dDpP/\\:\}\{@\|][\-o\*']?[:;=8][<>]?|<3)"),
-    ("html_tag", r"<[^>\s]+>"),
+    # Three, three and four digits with separators, after an optional country code.
+    ("phone", _FREE_LEFT + r"(?:\+\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}" + _FREE_RIGHT),
+    ("url", r"(?i:https?://|www\.)[^\s<>\"']*[\p{L}\p{N}/=_#&-]"),
+    # Eyes, perhaps a nose, and a mouth; or a heart.
+    ("emoticon", _FREE_LEFT + r"(?:[:;=][-^']?[()DPpO|/*]|<3)" + _FREE_RIGHT),
+    ("html_tag", r"</?[A-Za-z][^<>]*>"),
     ("mention", r"@[\p{L}\p{N}_]+"),
-    ("hashtag", r"#+[\p{L}\p{N}_]+[\p{L}\p{N}_'\-]*"),
-    ("word", r"[\p{L}][\p{L}'\-_]*[\p{L}]"),
-    ("number", r"[+\-]?\d+(?:[,/.:\-]\d+)*[+\-]?"),
+    ("hashtag", r"#[\p{L}\p{N}_]+(?:-[\p{L}\p{N}_]+)*"),
+    ("word", r"\p{L}+(?:['’-]\p{L}+)+|\p{L}{2,}"),
+    ("number", r"[+-]?\d+(?:[.,:/-]\d+)*"),
     ("plain", r"[\p{L}\p{N}_]+"),
-    ("ellipsis", r"\.(?:\s*\.){1,}|…"),
+    ("ellipsis", r"\.{2,}|…"),
     ("other", r"\S"),
 ]
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.session import join_lookup
 
 
 # ---- projections and filters -------------------------------------------------
@@ -78,20 +77,20 @@ def minmax_scale(df: DataFrame, col: str, by: Sequence[str] = (), alias: str = "
 
 def assign_groups(df: DataFrame, lookup: DataFrame, key: str, group: str = "group_id", default: int = 7) -> DataFrame:
     """Attach the lookup's group to each row; keys not listed get ``default``."""
-    out = join_lookup(df, lookup.select(key, group), key, "left")
+    out = df.join(lookup.select(key, group), key, "left")
     return out.withColumn(group, F.coalesce(F.col(group), F.lit(default)).cast("int"))
 
 
 def label_or_key(df: DataFrame, dim: DataFrame, key: str, dim_key: str, label: str, alias: str = "label") -> DataFrame:
     """The dimension's label for each key, or the key itself when unknown."""
     d = dim.select(F.col(dim_key).alias(key), F.col(label).alias("_label"))
-    out = join_lookup(df, d, key, "left")
+    out = df.join(d, key, "left")
     return out.withColumn(alias, F.coalesce(F.col("_label"), F.col(key))).drop("_label")
 
 
 def restrict_to_vocabulary(df: DataFrame, vocab: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` value is in the vocabulary (left semi join)."""
-    return join_lookup(df, vocab.select(col).distinct(), col, "left_semi")
+    return df.join(vocab.select(col).distinct(), col, "left_semi")
 
 
 # ---- aggregates --------------------------------------------------------------

@@ -30,7 +30,8 @@ def observed_values(df: DataFrame, keys: Sequence[str], col: str = "values") ->
 
 
 def n_missing(col: str = "values", n: int = N_DAYS):
-    return F.coalesce(F.size(F.filter(F.col(col), lambda v: v.isNull())), F.lit(n)).cast("int")
+    # Not by coalesce: the size of NULL is -1 when ANSI mode is off.
+    return F.when(F.col(col).isNull(), n).otherwise(F.size(F.filter(F.col(col), lambda v: v.isNull()))).cast("int")
 
 
 def series_maxima(df: DataFrame, by: str = "measurement", col: str = "values") -> DataFrame:

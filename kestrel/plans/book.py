@@ -68,7 +68,8 @@ def _post_words(spark, data_dir):
 
 def common_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct words found in both the book and the valid posts."""
-    return _book_words(spark, data_dir).select("word").intersect(_post_words(spark, data_dir).select("word"))
+    words = _book_words(spark, data_dir).select("word").distinct()
+    return words.join(_post_words(spark, data_dir).select("word").distinct(), "word", "left_semi")
 
 
 def book_words_not_in_posts(spark: SparkSession, data_dir: str) -> DataFrame:

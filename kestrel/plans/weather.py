@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import panel as P
 from kestrel.operators import series as S
 from kestrel.operators.relational import extreme_rows, filter_equals, minmax_scale
-from kestrel.session import cut_lineage, join_lookup, scratch_path
+from kestrel.session import cut_lineage, scratch_path
 from kestrel.sources.files import read_table, write_parquet
 from kestrel.sources.packed import pack_series, unpack_series
 
@@ -191,7 +191,7 @@ def coefficient_map(spark: SparkSession, data_dir: str) -> DataFrame:
     per = dec.groupBy("measurement", "station").agg(F.count(F.lit(1)).alias("n_years"),
                                                     F.avg("coeff_1").alias("mean_coeff_1"))
     meta = read_table(spark, data_dir, "stations").select("station", "name", "latitude", "longitude")
-    out = join_lookup(per, meta, "station", "left")
+    out = per.join(meta, "station", "left")
     return minmax_scale(out, "mean_coeff_1", ["measurement"], "scaled") \
         .select("measurement", "station", "n_years", "mean_coeff_1", "name", "latitude", "longitude", "scaled")
 

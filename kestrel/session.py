@@ -53,6 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     path = tempfile.mkdtemp(prefix="kestrel-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -69,26 +71,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Truncate a long plan with a reliable checkpoint in the shared folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most one row more."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-# Largest lookup, in rows, that joins ship whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a lookup, broadcasting it only when its row count is proven small.
-
-    Beyond the bound the join shuffles both sides on the key (sort-merge), and
-    AQE splits skewed key partitions at runtime.
-    """
-    from pyspark.sql import functions as F
-
-    if has_at_most(lookup, max_broadcast_rows):
-        lookup = F.broadcast(lookup)
-    return df.join(lookup, on, how)

@@ -1,6 +1,6 @@
 """Raw post lines (one JSON object per line) to valid posts and a quarantine.
 
-The parse uses one narrow explicit schema. ``text`` and ``user.id_str`` are
+The parse uses one narrow explicit schema. ``text`` and ``user`` are
 read as VARIANT so the job can require real JSON strings: numbers, nulls and
 objects in those fields are rejected instead of being coerced to text.
 """
@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POST_SCHEMA = (
-    "struct<id_str:string, text:variant, created_at:string, "
-    "user:struct<id_str:variant>, _corrupt_record:string>"
-)
+POST_SCHEMA = "array<struct<id_str:string, text:variant, created_at:string, user:variant>>"
 
 _MONTHS = "array('Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec')"
 _CREATED_AT = (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
@@ -40,15 +37,17 @@ def parse_post_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ..
     Output: line_id, reason, post_id, user_id, text, created_at, then any
     ``keep`` columns of the input carried along unchanged.
     """
-    j = F.from_json(F.col(value), POST_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    # Read as the only element of a list, a line with text after its object does not parse.
+    found = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), POST_SCHEMA,
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    j = F.when((F.size(found) == 1) & F.trim(F.col(value)).startswith("{"), found[0])
     # The one-element explode is a barrier: filters on parsed fields cannot be
     # pushed below it, so each line is parsed exactly once (the parse is not
     # code-generated, and a pushed filter would repeat it per referenced field).
     parsed = lines.select("line_id", *keep, F.explode(F.array(j)).alias("j"))
     text_type = F.expr("schema_of_variant(j.text)")
-    user_type = F.expr("schema_of_variant(j.user.id_str)")
-    reason = (F.when(F.col("j").isNull() | F.col("j._corrupt_record").isNotNull(), F.lit("unparsable"))
+    user_type = F.expr("schema_of_variant(try_variant_get(j.user, '$.id_str', 'variant'))")
+    reason = (F.when(F.col("j").isNull(), F.lit("unparsable"))
               .when(F.coalesce(user_type, F.lit("")) != "STRING", F.lit("no_user_id"))
               .when(F.coalesce(text_type, F.lit("")) != "STRING", F.lit("no_text")))
     out = parsed.select(
@@ -56,7 +55,7 @@ def parse_post_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ..
         *keep,
         reason.alias("reason"),
         F.col("j.id_str").alias("post_id"),
-        F.expr("try_variant_get(j.user.id_str, '$', 'string')").alias("user_id"),
+        F.expr("try_variant_get(j.user, '$.id_str', 'string')").alias("user_id"),
         F.expr("try_variant_get(j.text, '$', 'string')").alias("text"),
         F.col("j.created_at").alias("created_at_raw"),
     )

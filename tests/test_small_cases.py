@@ -299,3 +299,38 @@ def test_manifest_reads_listed_files(spark, tmp_path):
     from kestrel.sources.files import scan_manifest
     rows = scan_manifest(spark, str(tmp_path / "list.txt")).collect()
     assert sorted(r.value for r in rows) == ["one", "three", "two"]
+
+
+def test_post_lines_must_be_one_json_object(spark):
+    from kestrel.sources.posts import parse_post_lines
+
+    # Invented and deliberately broken lines for the test.
+    good = '{"id_str":"1","text":"t","user":{"id_str":"7"}}'
+    lines = [good, f" {good} ", good.replace('"', "'"), good + " more", good + good, f"{good},{good}", good.replace('"1"', "NaN"),
+             good.replace('{"id_str":"7"}', '"u"'), '{"text":"t"}', good.replace('"t"', "5"), "", None, "[1]", "5"]
+    rows = parse_post_lines(spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")).collect()
+    assert [r.reason for r in sorted(rows)] == [None, None, *["unparsable"] * 5, "no_user_id", "no_user_id", "no_text", *["unparsable"] * 4]
+
+
+def test_tokens_need_free_edges_and_entities_are_decoded(spark):
+    from kestrel.functions import text as T
+
+    df = spark.createDataFrame([("8pm 8:30 do: 12345678 <a href=\"x\"> caf&eacute; :) 555-123-4567",)], "t string")
+    tokens = df.select(F.explode(F.regexp_extract_all(T.decode_entities("t"), F.lit(T.TOKEN_PATTERN), F.lit(0))).alias("w")).select("w", T.token_class("w").alias("k"))
+    assert [tuple(r) for r in tokens.collect()] == [
+        ("8", "number"), ("pm", "word"), ("8:30", "number"), ("do", "word"), (":", "other"), ("12345678", "number"), ('<a href="x">', "html_tag"),
+        ("café", "word"), (":)", "emoticon"), ("555-123-4567", "phone")]
+
+
+def test_csv_keeps_blanks_and_undecodable_series_miss_every_day(spark):
+    from kestrel.operators.series import n_missing
+    from kestrel.session import scratch_path
+    from kestrel.sources.files import write_csv
+
+    path = write_csv(spark.createDataFrame([(" lead", "trail ")], "a string, b string"), scratch_path(spark, "blanks"))
+    assert tuple(spark.read.option("header", True).csv(path).first()) == (" lead", "trail ")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert spark.createDataFrame([(None,)], "values array<float>").select(n_missing()).first()[0] == 365
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
