@@ -61,10 +61,12 @@ ACCEPT = 0.9
 
 def matches(text: Column, pattern: str, kind: str, strict: bool) -> Column:
     """Every match with the length of the text since the match before it and the last characters of that text."""
-    gaps = F.split(text, pattern, -1)
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m, i: F.struct(
-        F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), i.alias("nth"), F.char_length(F.get(gaps, i)).alias("gap"),
-        m.alias("found"), F.right(F.get(gaps, i), F.lit(NEAR)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(1)).alias("after")))
+    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    # Zipped before the lambda, which would otherwise split the whole text again for every match.
+    zipped = F.filter(F.arrays_zip(found, gaps, F.slice(gaps, F.lit(2), F.size(gaps))), lambda m: m["0"].isNotNull())
+    return F.transform(zipped, lambda m, i: F.struct(
+        F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), i.alias("nth"), F.char_length(m["1"]).alias("gap"),
+        m["0"].alias("found"), F.right(m["1"], F.lit(NEAR)).alias("before"), F.left(m["2"], F.lit(1)).alias("after")))
 
 
 def by_kind(patterns: dict[str, Column]) -> Column:
@@ -112,10 +114,12 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
 
 def proposals(spans: DataFrame) -> DataFrame:
     """The spans of the wide patterns that no strict span overlaps, with the labelers' votes."""
-    at = Window.partitionBy("row").orderBy("start", "end")
+    # Two running frames, one from each end: a frame that reaches forward is computed anew for every row.
+    onward = Window.partitionBy("row").orderBy("start", "end", F.desc("strict")).rowsBetween(Window.unboundedPreceding, -1)
+    back = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end"), "strict").rowsBetween(Window.unboundedPreceding, -1)
     certain = F.col("strict") & F.col("format")
-    reach = F.max(F.when(certain, F.col("end"))).over(at.rowsBetween(Window.unboundedPreceding, -1))
-    following = F.min(F.when(certain, F.col("start"))).over(at.rowsBetween(1, Window.unboundedFollowing))
+    reach = F.max(F.when(certain, F.col("end"))).over(onward)
+    following = F.min(F.when(certain, F.col("start"))).over(back)
     free = (F.coalesce(reach, F.lit(0)) <= F.col("start")) & (F.coalesce(following, F.col("end")) >= F.col("end"))
     voted = spans.where("kind is not null").withColumn("free", free).where("free and not strict")
     return voted.withColumns({
