@@ -8,6 +8,8 @@ plan is then carried out in parallel, each piece finding its place from its rank
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -33,12 +35,15 @@ RANK_GROUPS = 1024
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-# A word that is one token by itself and stands between the words encoded together.
-MARK = "\x01"
+# Words of ASCII signs and Latin-1 letters, and the parts that the tokenizer's own pattern makes of them in lower case.
+PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+PLAIN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+# Byte-level vocabularies write bytes that are no visible Latin-1 sign as the letters from U+0100 on.
+HIDDEN_BYTES = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
-class WordCoder:
-    """Ids of texts as packed uint32, by a tokenizer that drops white space: each distinct word is encoded once."""
+class WordCoder(dict):
+    """Ids of words as packed uint32, by a tokenizer that drops white space: each distinct word is encoded once."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -47,31 +52,25 @@ class WordCoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.known: dict[bytes, bytes] = {}
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode the words not met before, a thousand at a time with marks between them."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        plain = [w for w in new if MARK.encode() not in w]
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            ids = np.array(self.tokenizer.encode(f" {MARK} ".join([w.decode() for w in some]), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == self.mark)
-            raw = ids.tobytes()
-            self.known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(some, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)]))
-        for w in new:
-            if w not in self.known:
-                self.known[w] = np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Plain words go straight to the merges, since normalising only lower-cases them; all others take the whole way."""
+        text = word.decode()
+        if PLAIN_WORD.fullmatch(text) and "<|" not in text:
+            parts = PLAIN_PARTS.findall(text.lower())
+            ids = [t.id for p in parts for t in self.model.tokenize(p if p.isascii() else p.encode().decode("latin-1").translate(HIDDEN_BYTES))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text. Case is folded first where no special token, which minds it, can occur."""
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        self.learn(set().union(*split))
-        for words in split:
-            yield b"".join([self.known[w] for w in words])
+        for text in texts:
+            if len(self) > REMEMBERED:
+                self.clear()
+            yield b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
