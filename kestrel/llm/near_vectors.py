@@ -23,6 +23,8 @@ PROJECTIONS = 8
 CELL = 1.0
 # Vectors of one bucket that are compared in one task.
 BLOCK = 1024
+# Rows of small buckets that one call compares, on average.
+POOL = 8192
 SEED = 20
 
 
@@ -77,22 +79,34 @@ def near_links(classes: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     vectors = through_table(hashed(classes), "vector-buckets")
     names = vectors.select("class", F.posexplode("buckets").alias("table", "bucket"))
     crowd = names.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    pools = 1 + (crowd.agg(F.sum("n")).first()[0] or 0) // POOL
     rows = names.join(crowd, ["table", "bucket"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")) \
+    # Buckets of one block are many and small: each call takes a pool of them. A larger one has calls of its own.
+    name = F.xxhash64("table", "bucket")
+    rows = rows.withColumn("pool", F.when(F.col("blocks") == 1, F.pmod(name, F.lit(pools))).otherwise(name)) \
+        .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")) \
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
 
-    def compare(part: pd.DataFrame) -> pd.DataFrame:
-        table, low, high = (int(part[c].iloc[0]) for c in ("table", "low", "high"))
-        unit, keys = units(part["vector"]), np.stack(part["buckets"].to_numpy())[:, :table]
-        block, copies, names = part["block"].to_numpy(), part["copies"].to_numpy(), part["class"].to_numpy()
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    def pairs_of(rows: np.ndarray, table: int, sides: tuple[int, int], block: np.ndarray, unit: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Links within one bucket that no earlier table has found."""
+        left, right = (rows[block[rows] == side] for side in sides)
         a, b = np.nonzero(unit[left] @ unit[right].T >= least)
         a, b = left[a], right[b]
-        once = (a < b) if low == high else np.full(len(a), True)
-        a, b = a[once], b[once]
-        fresh = np.concatenate([~(keys[a[i:i + 100_000]] == keys[b[i:i + 100_000]]).any(1) for i in range(0, len(a), 100_000)] or [np.zeros(0, bool)])
-        a, b = a[fresh], b[fresh]
+        if sides[0] == sides[1]:
+            a, b = a[a < b], b[a < b]
+        fresh = [~(keys[a[i:i + 100_000], :table] == keys[b[i:i + 100_000], :table]).any(1) for i in range(0, len(a), 100_000)]
+        fresh = np.concatenate(fresh or [np.zeros(0, bool)])
+        return a[fresh], b[fresh]
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["table", "bucket"])
+        unit, keys = units(part["vector"]), np.stack(part["buckets"].to_numpy())
+        table, bucket, block, copies, names = (part[c].to_numpy() for c in ("table", "bucket", "block", "copies", "class"))
+        sides = int(part["low"].iloc[0]), int(part["high"].iloc[0])
+        starts = np.flatnonzero((table[1:] != table[:-1]) | (bucket[1:] != bucket[:-1])) + 1
+        found = [pairs_of(rows, table[rows[0]], sides, block, unit, keys) for rows in np.split(np.arange(len(part)), starts)]
+        a, b = (np.concatenate(side) for side in zip(*found))
         links = np.bincount(a, copies[b], len(part)) + np.bincount(b, copies[a], len(part))
         root = np.arange(len(part))  # smallest linked row, followed until it stands still
         while len(a):
@@ -107,8 +121,8 @@ def near_links(classes: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         held = links > 0
         return pd.DataFrame({"class": names[held], "links": links[held].astype(np.int64), "other": names[root[held]]})
 
-    return rows.select("table", "bucket", "low", "high", "block", "class").join(vectors, "class") \
-        .groupBy("table", "bucket", "low", "high").applyInPandas(compare, "class long, links long, other long")
+    return rows.select("table", "bucket", "pool", "low", "high", "block", "class").join(vectors, "class") \
+        .groupBy(F.size("vector"), "pool", "low", "high").applyInPandas(compare, "class long, links long, other long")
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", least: float = LEAST_COSINE) -> DataFrame:
