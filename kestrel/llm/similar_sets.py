@@ -120,8 +120,12 @@ def similar_classes(sets: DataFrame) -> DataFrame:
     All pairs of a token group could be links, but pairs already joined need no comparison. So a few rounds
     compare every member with one of its group; then the members outside the main component of a group are
     compared with all others there. No link between two components can be missed.
+
+    Of the tokens that two sets have in common, the first by the global order tells most: all others stand
+    behind it in both sets. ``ahead`` counts what is left from a token on and so bounds the overlap.
     """
-    members = through_table(sets.select("class", F.struct(F.size("tokens").alias("n"), "shared").alias("size"), F.explode("first_0").alias("token")), "first-tokens")
+    members = through_table(sets.select("class", "shared", F.size("tokens").alias("n"), F.posexplode("first_0").alias("place", "token"))
+                            .select("class", "token", F.struct("n", "shared", (F.col("shared") - F.col("place")).alias("ahead")).alias("size")), "first-tokens")
     links, roots = None, None
     central = F.col("size.n") - F.col("size.shared")  # what others copied has few tokens of its own
     for turn in range(STAR_ROUNDS + 1):
@@ -135,8 +139,7 @@ def similar_classes(sets: DataFrame) -> DataFrame:
         else:
             others = placed.select("token", F.col("class").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
             pairs = outside.join(others, "token").where("root <> other_root")
-        # Only tokens found elsewhere can be common, which bounds how similar two sets may be.
-        most = F.least("size.shared", "other_size.shared")
+        most = F.least("size.ahead", "other_size.ahead")
         alike = 100 * most >= PERCENT * (F.col("size.n") + F.col("other_size.n") - most)
         pairs = through_table(pairs.where(alike).select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct(), "set-pairs")
         found = through_table(verified(pairs, sets), "set-links")
