@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.pairs import blocked_gram
 
+# Series multiplied by one task, and rows of the day-by-day matrix merged by one.
+KEYS_PER_TASK = 4096
+DAYS_PER_TASK = 64
+
 
 def log_returns(prices: DataFrame, key: str = "ticker", t: str = "date", price: str = "price") -> DataFrame:
     """Forward return ln(p[next] / p) to the key's next row; the last row is dropped.
@@ -50,43 +55,81 @@ def return_covariance(returns: DataFrame, key: str = "ticker", t: str = "date",
                     (F.col("sxy") / n - (F.col("sa") / n) * (F.col("sb") / n)).alias("cov"))
 
 
-def eigen_of_pairs(cov: DataFrame, a: str = "ticker_a", b: str = "ticker_b", value: str = "cov",
-                   d: int | None = None) -> DataFrame:
-    """Eigen-decomposition of the symmetric matrix given as (a, b, value) cells.
+def dated_rows(returns: DataFrame, key: str = "ticker", t: str = "date", value: str = "log_return") -> DataFrame:
+    """One row per key: its days (since 1970) and the returns on them, as many as the time span has days."""
+    day = F.datediff(F.col(t), F.lit("1970-01-01")).alias("day")
+    rows = returns.groupBy(key).agg(F.collect_list(F.struct(day, F.col(value).alias("x"))).alias("cells"))
+    return rows.select(key, F.col("cells.day").alias("days"), F.col("cells.x").alias("values"))
+
+
+def centred(rows: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+    """Keys x days matrix of returns less each key's mean; a missing return is 0."""
+    m = np.zeros((len(rows), len(days)))
+    for line, at, x in zip(m, rows["days"], rows["values"]):
+        line[np.searchsorted(days, at)] = x
+    return m - m.mean(axis=1, keepdims=True)
 
-    Returns one row per component (1 = largest eigenvalue): eigenvalue and,
-    per entity, its entries in that component's unit eigenvector (sign fixed
-    so the largest-magnitude entry is positive). The matrix is entities^2
-    numbers, solved in one task.
-    """
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        names = np.unique(np.concatenate([pdf[a].to_numpy().astype(str), pdf[b].to_numpy().astype(str)]))
-        pos = {n: i for i, n in enumerate(names)}
-        m = np.zeros((len(names), len(names)))
-        m[[pos[x] for x in pdf[a]], [pos[x] for x in pdf[b]]] = pdf[value].to_numpy(dtype=np.float64)
-        m = (m + m.T) / 2
-        w, v = np.linalg.eigh(m)
-        order = np.argsort(w)[::-1]
-        w, v = w[order], v[:, order]
-        big = np.argmax(np.abs(v), axis=0)
-        s = np.sign(v[big, np.arange(v.shape[1])])
-        s[s == 0] = 1.0
-        v = v * s
-        return pd.DataFrame({"component": np.arange(1, len(w) + 1, dtype=np.int32), "eigenvalue": w,
-                             "entities": [list(names)] * len(w), "vector": list(v.T)})
-
-    schema = "component int, eigenvalue double, entities array<string>, vector array<double>"
-    return cov.select(a, b, value).withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(solve, schema)
-
-
-def embeddings_from_eigen(eig: DataFrame, d: int = 10) -> DataFrame:
-    """Each entity's entries in the first ``d`` eigenvectors."""
-    lead = eig.where(F.col("component") <= d)
-    cells = lead.select("component", F.posexplode(F.arrays_zip("entities", "vector")).alias("p", "e"))
-    return (cells.groupBy(F.col("e.entities").alias("ticker"))
-            .agg(F.transform(F.sort_array(F.collect_list(F.struct("component", F.col("e.vector").alias("x")))),
-                             lambda s: s["x"]).alias("embedding")))
+def return_components(rows: DataFrame, days: np.ndarray, n_keys: int) -> DataFrame:
+    """Principal components of the key-by-key return covariance, largest first, without building that matrix.
+
+    The day-by-day matrix of the same centred returns has the same non-zero eigenvalues, and its size is fixed
+    by the time span. Returns ``component, eigenvalue, cumulative_share, axis`` (a unit vector over ``days``) for
+    the first ``min(n_keys, len(days))`` components; all later ones are 0. The share is NULL without any variance.
+    """
+    schema = "day int, products array<double>"
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(days), len(days)))
+        for batch in batches:
+            m = centred(batch, days)
+            total += m.T @ m
+        if total.any():
+            yield pd.DataFrame({"day": np.arange(len(days), dtype=np.int32), "products": list(total)})
+
+    def merge(part: pd.DataFrame) -> pd.DataFrame:
+        day, at = np.unique(part["day"], return_inverse=True)
+        total = np.zeros((len(day), len(days)))
+        np.add.at(total, at, np.stack(part["products"]))
+        return pd.DataFrame({"day": day, "products": list(total)})
+
+    def solve(part: pd.DataFrame) -> pd.DataFrame:
+        m = np.zeros((len(days), len(days)))
+        m[part["day"]] = np.stack(part["products"])
+        m = (m + m.T) / (2 * len(days))
+        # No more than n eigenvalues differ from 0; random mixes of the columns span all their eigenvectors.
+        n = min(n_keys, len(days))
+        span, _ = np.linalg.qr(m @ np.random.default_rng(0).normal(size=(len(days), n)))
+        values, axes = np.linalg.eigh(span.T @ m @ span)
+        values, axes = np.maximum(values[::-1], 0.0), span @ axes[:, ::-1]
+        return pd.DataFrame({"component": np.arange(1, n + 1, dtype=np.int32), "eigenvalue": values,
+                             "cumulative_share": np.cumsum(values) / values.sum(), "axis": list(axes.T)})
+
+    parts = rows.repartition(math.ceil(n_keys / KEYS_PER_TASK) or 1, "days").mapInPandas(products, schema)
+    merged = parts.groupBy(F.floor(F.col("day") / DAYS_PER_TASK).alias("block")).applyInPandas(merge, schema)
+    return merged.withColumn("matrix", F.lit(0)).groupBy("matrix").applyInPandas(solve, "component int, eigenvalue double, cumulative_share double, axis array<double>")
+
+
+def component_entries(rows: DataFrame, days: np.ndarray, components: DataFrame, d: int = 10, key: str = "ticker") -> DataFrame:
+    """``embedding`` of each key: its entries in the first ``d`` unit eigenvectors of the return covariance.
+
+    Each eigenvector is signed so that its largest entry is positive. Components without variance have entries of 0.
+    """
+    lead = components.where(F.col("component") <= d).orderBy("component").select("eigenvalue", "axis").collect()
+    if not lead:
+        return rows.select(key, F.array().cast("array<double>").alias("embedding"))
+    values = np.array([r["eigenvalue"] for r in lead])
+    scale = np.where(values > values[0] * 1e-12, 1 / np.sqrt(np.maximum(values, 1e-300) * len(days)), 0.0)
+    basis = np.array([r["axis"] for r in lead]).T * scale
+
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({key: batch[key], "embedding": list(centred(batch, days) @ basis)})
+
+    entries = rows.mapInPandas(project, f"{key} string, embedding array<double>")
+    at = [F.col("embedding")[j] for j in range(len(lead))]
+    signs = entries.agg(*[F.max_by(F.signum(x), F.abs(x)) for x in at]).first()
+    return entries.select(key, F.array(*[x * F.lit(s or 1.0) for x, s in zip(at, signs)]).alias("embedding"))
 
 
 def box_counts(prices: DataFrame, key: str = "ticker", t: str = "date", price: str = "price",

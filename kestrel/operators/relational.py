@@ -143,6 +143,10 @@ def sum_of_maxima(df: DataFrame, col: str, alias: str = "sum_of_max") -> DataFra
     return df.agg(F.sum(F.array_max(col)).alias(alias))
 
 
+# Parts of a group that are ranked on their own before the whole group is.
+SPREAD = 32
+
+
 def sort_counts(df: DataFrame, key: str, n: str = "n") -> DataFrame:
     """Count descending, then key ascending."""
     return df.orderBy(F.desc(n), F.asc(key))
@@ -151,13 +155,14 @@ def sort_counts(df: DataFrame, key: str, n: str = "n") -> DataFrame:
 def latency_profile(df: DataFrame, by: str, col: str, k: int = 1000, tie: str | None = None) -> DataFrame:
     """Per group: n, mean, population std and the k largest values (descending).
 
-    The k largest come from a per-group row limit applied partially in every
-    map task, so a dominant group still ships at most k rows per task.
+    The k largest are first found in ``SPREAD`` parts of each group, so the task
+    of a dominant group reads k rows per part, however many map tasks there are.
     """
     stats = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg(col).alias("mean"),
                                F.stddev_pop(col).alias("std_pop"))
     order = [F.desc(col)] + ([F.asc(tie)] if tie else [])
-    top = top_k_per_group(df, [by], order, k, "_r")
+    parts = df.withColumn("_part", F.pmod(F.xxhash64(tie or col), F.lit(SPREAD)))
+    top = top_k_per_group(top_k_per_group(parts, [by, "_part"], order, k, "_r"), [by], order, k, "_r")
     longest = top.groupBy(by).agg(F.sort_array(F.collect_list(col), asc=False).alias("longest"))
     return stats.join(longest, by).select(by, "n", "mean", "std_pop", "longest")
 

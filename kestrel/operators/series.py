@@ -145,18 +145,29 @@ def _partial_moments(by: str, col: str, d: int, blk: int = ROW_BLOCK):
     return run
 
 
+# Map tasks whose partial sums are merged together at first.
+TASKS_PER_SUM = 64
+
+
 def covariance_rows(df: DataFrame, by: str = "measurement", col: str = "values", d: int = N_DAYS) -> DataFrame:
     """Masked covariance as d rows per group: i, mean_i, cov_row[d], n_both_row[d].
 
     Each task accumulates Z'Z, M'M and column sums per group (Z zero-filled
     values, M the presence mask) with one matrix product per group and Arrow
-    batch, and emits them in blocks of matrix rows. Blocks are merged by a
-    keyed sum over (group, block), so no task holds more than one block's
-    partials from every map task. Memory grows with d^2, never with rows.
+    batch, and emits them in blocks of matrix rows. Blocks are summed over
+    ``TASKS_PER_SUM`` map tasks at a time and then as a whole, so the memory of
+    a merge stays small with very many map tasks, and never grows with rows.
     """
     schema = (f"{by} string, blk int, sxx array<double>, nboth array<double>, "
               "sx array<double>, nx array<double>")
-    parts = df.select(by, col).mapInArrow(_partial_moments(by, col, d), schema)
+    sums = ["sxx", "nboth", "sx", "nx"]
+    parts = df.select(by, col).mapInArrow(_partial_moments(by, col, d), schema) \
+        .withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_PER_SUM))
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf[[by, "blk"]].head(1).assign(**{c: [np.sum(np.stack(pdf[c].to_numpy()), axis=0)] for c in sums})
+
+    parts = parts.groupBy(by, "blk", "tasks").applyInPandas(add, schema)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         sxx = np.sum(np.stack(pdf["sxx"].to_numpy()), axis=0)

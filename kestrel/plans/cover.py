@@ -102,9 +102,17 @@ def slope_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- particle events -----------------------------------------------------------
 
+def _particle_lines(spark, data_dir):
+    return read_table(spark, data_dir, "particle_lines").select("line_id", "value")
+
+
 def particle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "particle_lines").select("line_id", "value")
-    return C.ingest_labeled(lines, PARTICLE_FIELDS, label_first=True, number=C.EXP_NUMBER)
+    return C.ingest_labeled(_particle_lines(spark, data_dir), PARTICLE_FIELDS, label_first=True, number=C.EXP_NUMBER)
+
+
+def particle_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that :func:`particle_ingest` leaves out, so that none vanishes unseen."""
+    return C.quarantine_labeled(_particle_lines(spark, data_dir), PARTICLE_FIELDS, label_first=True, number=C.EXP_NUMBER).select("line_id")
 
 
 def _particle_rows(spark, data_dir):
@@ -123,6 +131,14 @@ def particle_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors
 
 
+def particle_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test error of boosted trees and random forests for each depth, on all events and one split."""
+    rows = C.assign_split(particle_ingest(spark, data_dir), (0.7, 0.3), SEED)
+    boosted = C.depth_sweep(rows, (1, 3, 6, 10), lambda t, d: C.train_boosted_trees(t, d, 10, 0.1, SEED))
+    forest = C.depth_sweep(rows, (1, 3, 6, 10, 15, 20), lambda t, d: C.train_random_forest(t, d, 10, SEED))
+    return boosted.select(F.lit("boosted").alias("algorithm"), "*").unionByName(forest.select(F.lit("forest").alias("algorithm"), "*"))
+
+
 # ---- reference SQL (DuckDB) ----------------------------------------------------
 
 _COVER = r"""

@@ -1,13 +1,13 @@
 """Stocks: per-ticker price files to returns, components, neighbours and dimension.
 
 Job: quotes keyed by file name (deny list applied) -> daily price per ticker
--> forward log returns (written long) -> wide CSV export -> ticker x ticker
-covariance (missing = 0) -> eigenvectors -> 10-d embeddings -> exact nearest
-tickers with sectors; box-counting dimension of each log-price curve.
+-> forward log returns (written long) -> wide CSV export -> components of the
+returns (missing = 0) -> 10-d embeddings -> exact nearest tickers with sectors; box-counting dimension of each log-price curve.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,20 +66,31 @@ def return_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     return PX.return_covariance(_returns_table(spark, data_dir))
 
 
-def _eigen(spark, data_dir):
-    return cut_lineage(PX.eigen_of_pairs(return_covariance(spark, data_dir)))
+def _components(returns: DataFrame):
+    """``(rows, days, n, components)`` of a written returns table."""
+    rows = cut_lineage(PX.dated_rows(returns))
+    day = F.datediff("date", F.lit("1970-01-01")).alias("day")
+    days = np.array(sorted(r["day"] for r in returns.select(day).distinct().collect()), dtype=np.int64)
+    n = rows.count()
+    return rows, days, n, cut_lineage(PX.return_components(rows, days, n))
+
+
+def _embeddings(returns: DataFrame) -> DataFrame:
+    rows, days, _, components = _components(returns)
+    return PX.component_entries(rows, days, components, EMBED_DIM)
 
 
 def return_pca(spark: SparkSession, data_dir: str) -> DataFrame:
-    eig = _eigen(spark, data_dir)
-    w = Window.orderBy("component").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("eigenvalue").over(Window.partitionBy())
-    return eig.select("component", "eigenvalue",
-                      F.when(total != 0, F.sum("eigenvalue").over(w) / total).alias("cumulative_share"))
+    """Eigenvalues of the return covariance, one per ticker; those beyond the number of dates are 0."""
+    _, days, n, components = _components(_returns_table(spark, data_dir))
+    share = components.agg(F.max("cumulative_share")).first()[0]
+    rest = spark.range(min(n, len(days) if share is not None else 0) + 1, n + 1).select(
+        F.col("id").cast("int").alias("component"), F.lit(0.0).alias("eigenvalue"), F.lit(share).cast("double").alias("cumulative_share"))
+    return components.select("component", "eigenvalue", "cumulative_share").unionByName(rest)
 
 
 def ticker_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PX.embeddings_from_eigen(_eigen(spark, data_dir), EMBED_DIM)
+    return _embeddings(_returns_table(spark, data_dir))
 
 
 def _labels(spark, data_dir, tickers: DataFrame, col: str = "ticker") -> DataFrame:
@@ -130,8 +141,7 @@ def run_stock_job(spark: SparkSession, quotes: DataFrame, ticker_info_dir: str,
     returns = spark.read.parquet(f"{out}/returns")
     write_csv(wide_table(returns), f"{out}/wide_returns_csv")
     write_parquet(PX.fractal_dimension(PX.box_counts(returns, scales=SCALES), *SCALES), f"{out}/fractal_dimension")
-    eig = cut_lineage(PX.eigen_of_pairs(PX.return_covariance(returns)))
-    emb = cut_lineage(PX.embeddings_from_eigen(eig, EMBED_DIM))
+    emb = cut_lineage(_embeddings(returns))
     write_parquet(nearest_of(spark, ticker_info_dir, emb), f"{out}/nearest_tickers")
     return spark.read.parquet(f"{out}/nearest_tickers").select("ticker", "rank", "neighbor", "distance", "label")
 
