@@ -11,8 +11,10 @@ import os
 import re
 import struct
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from operator import neg
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from kestrel.sources.files import read_table
 
 CAPACITY = 4096
 END_ID = 1
-# Fillings looked at for one largest piece before the best one so far is taken.
+# Search steps after the first filling around one largest piece, before the best one so far is taken.
 SEARCH_STEPS = 2_000
 # Words remembered by one task before it starts anew; a bound on memory only.
 REMEMBERED = 600_000
@@ -102,32 +104,32 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
 
 
 def complete(free: int, sizes: list[int], left: Counter, steps: int = SEARCH_STEPS) -> list[int]:
-    """The sizes that best fill ``free``, by branch and bound.
+    """The sizes that best fill ``free``, by depth-first search.
 
-    ``sizes`` run from large to small. The first filling is the best-fit one: always the largest size
-    that still fits. The search then replaces sizes by smaller ones, which only helps if less is wasted;
-    a branch ends where even all remaining pieces could not beat the incumbent.
+    ``sizes`` run from large to small. The first filling is the best-fit one: as many as fit of the largest size that
+    still fits, and so on. It is always finished; only the search after it, which takes fewer of a size to make room
+    for smaller ones, ends after ``steps``.
     """
-    best: list[int] = []
-    waste, used = free + 1, Counter()
-    stack: list[tuple[int, int, list[int]]] = [(0, free, [])]
+    best: tuple[tuple[int, int], ...] = ()
+    waste = free + 1
+    # Where to go on in ``sizes``, how many of that size at most, the room left, and the (size, number) pairs so far.
+    stack: list[tuple[int, int, int, tuple[tuple[int, int], ...]]] = [(0, free, free, ())]
     while stack and waste and steps:
-        steps -= 1
-        at, room, chosen = stack.pop()
-        low, high = at, len(sizes)
-        while low < high:  # the first size that fits
-            middle = (low + high) // 2
-            low, high = (middle + 1, high) if sizes[middle] > room else (low, middle)
+        steps -= waste <= free
+        at, most, room, chosen = stack.pop()
+        low = bisect_left(sizes, -room, at, key=neg)  # the first size that fits
         if low == len(sizes):
             if room < waste:
                 best, waste = chosen, room
             continue
-        used = Counter(chosen)
         size = sizes[low]
-        stack.append((low + 1, room, chosen))  # without this size
-        if used[size] < left[size]:
-            stack.append((low, room - size, [*chosen, size]))
-    return best
+        number = min(most if low == at else free, left[size], room // size)
+        if number:
+            stack.append((low, number - 1, room, chosen))
+            stack.append((low + 1, free, room - number * size, (*chosen, (size, number))))
+        else:
+            stack.append((low + 1, free, room, chosen))
+    return [size for size, number in best for _ in range(number)]
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[int]]]:

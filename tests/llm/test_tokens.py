@@ -104,3 +104,11 @@ def test_plan_uses_every_piece_and_few_sequences():
     plan = packing.plan_sequences(counts, 10)
     assert sum((Counter({s: n * t for s, n in Counter(f).items()}) for t, f in plan), Counter()) == Counter(counts)
     assert all(sum(f) <= 10 for _, f in plan) and sum(t for t, _ in plan) == 7
+
+
+def test_many_tiny_pieces_share_sequences(spark):
+    # Made-up documents without text: each is one piece that holds the end id alone.
+    empty = spark.range(10_000).selectExpr("id AS doc_id", "CAST(NULL AS string) AS text")
+    rows = packing.packed_documents(empty, packing.word_tokenizer()).collect()
+    assert check_packing(rows, [(i, None) for i in range(10_000)], 4096) == (3, 3)
+    assert sum(t for t, _ in packing.plan_sequences({4096: 1, 2: 5_000, 1: 100_000})) == 28
