@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from operator import neg
 
 import numpy as np
@@ -104,31 +105,41 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
 
 
 def complete(free: int, sizes: list[int], left: Counter, steps: int = SEARCH_STEPS) -> list[int]:
-    """The sizes that best fill ``free``, by depth-first search.
+    """The sizes that best fill ``free``, by branch and bound.
 
     ``sizes`` run from large to small. The first filling is the best-fit one: as many as fit of the largest size that
     still fits, and so on. It is always finished; only the search after it, which takes fewer of a size to make room
-    for smaller ones, ends after ``steps``.
+    for smaller ones, ends after ``steps``. A branch ends where all pieces still allowed could not beat the best filling,
+    or would leave room to put a larger unused piece in the place of a chosen one.
     """
     best: tuple[tuple[int, int], ...] = ()
     waste = free + 1
-    # Where to go on in ``sizes``, how many of that size at most, the room left, and the (size, number) pairs so far.
-    stack: list[tuple[int, int, int, tuple[tuple[int, int], ...]]] = [(0, free, free, ())]
+    # Ids in all pieces from each place in ``sizes`` on.
+    rest = [*accumulate((size * left[size] for size in reversed(sizes)), initial=0)][::-1]
+    # Where to go on in ``sizes``, how many of that size at most, the room left, the smallest larger size with an unused
+    # piece, the room that a filling must stay below, and the (size, number) pairs so far.
+    stack: list[tuple[int, int, int, int, int, tuple[tuple[int, int], ...]]] = [(0, free, free, 2 * free + 1, waste, ())]
     while stack and waste and steps:
         steps -= waste <= free
-        at, most, room, chosen = stack.pop()
+        at, most, room, spare, below, chosen = stack.pop()
         low = bisect_left(sizes, -room, at, key=neg)  # the first size that fits
+        if low > at:  # the sizes passed over are unused
+            most, spare = free, sizes[low - 1]
         if low == len(sizes):
-            if room < waste:
+            if room < min(waste, below):
                 best, waste = chosen, room
             continue
         size = sizes[low]
-        number = min(most if low == at else free, left[size], room // size)
+        most = min(most, left[size])
+        if room - most * size - rest[low + 1] >= min(waste, below):
+            continue
+        number = min(most, room // size)
         if number:
-            stack.append((low, number - 1, room, chosen))
-            stack.append((low + 1, free, room - number * size, (*chosen, (size, number))))
-        else:
-            stack.append((low + 1, free, room, chosen))
+            stack.append((low, number - 1, room, spare, below, chosen))
+            below, chosen = min(below, spare - size), (*chosen, (size, number))
+        if number < left[size]:
+            spare, below = size, min(below, size)
+        stack.append((low + 1, free, room - number * size, spare, below, chosen))
     return [size for size, number in best for _ in range(number)]
 
 

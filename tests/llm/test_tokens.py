@@ -112,3 +112,9 @@ def test_many_tiny_pieces_share_sequences(spark):
     rows = packing.packed_documents(empty, packing.word_tokenizer()).collect()
     assert check_packing(rows, [(i, None) for i in range(10_000)], 4096) == (3, 3)
     assert sum(t for t, _ in packing.plan_sequences({4096: 1, 2: 5_000, 1: 100_000})) == 28
+
+
+def test_search_leaves_hopeless_fillings():
+    # 700 and all small sizes leave 90 free, whatever small ones are left out; only 500 twice is exact.
+    left = Counter({700: 1, 500: 2} | {size: 1 for size in range(1, 21)})
+    assert packing.complete(1000, sorted(left, reverse=True), left) == [500, 500]
