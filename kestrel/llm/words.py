@@ -8,6 +8,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Every ASCII character but digits and letters.
+IS_MARK = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 # A random 64-bit value for every byte, so that words that differ get different sums.
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 BASE = 0x5851F42D4C957F2D
@@ -28,10 +30,10 @@ def running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, powers(n, pow(BASE, -1, 2**64))
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``owner, hash`` of every word (a run without ASCII white space; A-Z count as a-z) of texts between ``bounds``."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """``owner, hash`` of every word (a run without bytes marked in ``breaks``; A-Z count as a-z) of texts between ``bounds``."""
     data = LOWER[data]
-    inside = ~IS_SPACE[data]
+    inside = ~breaks[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
