@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import pickle
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import chain, groupby
 
@@ -36,7 +36,6 @@ PILE_CHARS = 32_000_000
 OUT_ROWS, OUT_CHARS = 10_000, 32_000_000
 
 
-@cache
 def step(ahead: tuple[int, ...], initial: str, fault: str | None) -> tuple[tuple[int, ...], int]:
     """The cheapest way on from every state before a row, given those behind it, and the edits that begin it.
 
@@ -90,11 +89,11 @@ def rows_of(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
     return chain.from_iterable(zip(*(batch[name] for name in batch)) for batch in batches)
 
 
-def cheapest_edits(rows: Iterable[tuple]) -> Iterator[tuple]:
+def cheapest_edits(rows: Iterable[tuple], best: Callable = step) -> Iterator[tuple]:
     """``edit, fault, turn, found_role, role, text`` in reply order, from rows ``turn, role, text, fault`` last turn first."""
     pile, ahead = Pile(), AT_END
     for turn, role, text, fault in rows:
-        ahead, edits = step(ahead, role[:1], fault)
+        ahead, edits = best(ahead, role[:1], fault)
         pile.put((edits, turn, role, text, fault), len(text))
     state = 0
     for edits, turn, role, text, fault in pile.take():
@@ -130,10 +129,10 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
     kinds = {name: turns.schema[name].dataType for name in ("conv_id", "turn")}
 
     def run(batches):
-        out, chars = [], 0
+        out, chars, best = [], 0, cache(step)  # few different steps occur
         names = ["conv_id", "edit", "fault", "turn", "found_role", "role", "text"]
         for conv_id, rows in groupby(rows_of(batches), key=lambda row: row[0]):
-            for edit in cheapest_edits(row[1:] for row in rows):
+            for edit in cheapest_edits((row[1:] for row in rows), best):
                 out.append((conv_id, *edit))
                 chars += len(edit[-1])
                 if len(out) >= OUT_ROWS or chars > OUT_CHARS:
