@@ -1,4 +1,4 @@
-"""Panels of (entity, time, value): calendars, effects, demeaning and tiles."""
+"""Panels of (entity, time, value): calendars, effects and demeaning."""
 
 from __future__ import annotations
 
@@ -97,23 +97,3 @@ def pivot_panel(df: DataFrame, row: Sequence[str], col: str, value: str) -> Data
     """Rows by ``row`` and one column per ``col`` value (the keys are collected)."""
     keys = sorted(r[0] for r in df.select(col).distinct().collect())
     return df.groupBy(*row).pivot(col, keys).agg(F.first(value))
-
-
-def geo_tiles(points: DataFrame, lat: str = "latitude", lon: str = "longitude", weight: str | None = None,
-              depth: int = 8, key: str = "station") -> DataFrame:
-    """Split points into 2^depth rectangles of similar count by alternating medians.
-
-    Each round computes one median per current tile (latitude on even
-    rounds, longitude on odd) and appends 'S' (below) or 'B' (at or above).
-    Only the per-tile medians (at most 2^depth numbers) are broadcast.
-    """
-    cur = points.select(key, lat, lon, (F.col(weight) if weight else F.lit(1)).alias("_w")).withColumn("code", F.lit(""))
-    for r in range(depth):
-        axis = lat if r % 2 == 0 else lon
-        # Weighted median: repeat nothing, use the weight as a frequency.
-        med = cur.groupBy("code").agg(F.percentile(axis, F.lit(0.5), F.col("_w").cast("long")).alias("_m"))
-        cur = (cur.join(F.broadcast(med), "code")
-               .withColumn("code", F.concat("code", F.when(F.col(axis) < F.col("_m"), F.lit("S")).otherwise(F.lit("B"))))
-               .drop("_m"))
-        cur = cut_lineage(cur) if r % 4 == 3 else cur
-    return cur.select(key, "code", lat, lon, F.col("_w").alias("n_rows"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
+from kestrel.session import stored
 
 # ---- projections and filters -------------------------------------------------
 
@@ -185,6 +185,20 @@ def rank_top_n(df: DataFrame, order: Sequence[Column], n: int, rank: str = "rank
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], number: str = "rank", first: int = 1) -> DataFrame:
+    """All rows numbered in ``order`` without gaps, by as many tasks as there are partitions.
+
+    The rows are dealt by ranges of the order and numbered inside each; the sizes of earlier ranges are added.
+    """
+    parts = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    sizes = parts.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition, so this window is small.
+    before = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return parts.withColumn(number, inside).join(F.broadcast(before), "_range") \
+        .withColumn(number, F.col(number) + F.col("_before") + (first - 1)).drop("_range", "_before")
+
+
 def extreme_rows(df: DataFrame, by: Sequence[str], col: str, n: int, tie: Sequence[str], side: str = "side") -> DataFrame:
     """Per group, the ``n`` rows with the lowest (``low``) and highest (``high``) value."""
     low = top_k_per_group(df, by, [F.asc(col)] + [F.asc(t) for t in tie], n).withColumn(side, F.lit("low"))

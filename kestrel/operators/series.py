@@ -40,35 +40,38 @@ def series_maxima(df: DataFrame, by: str = "measurement", col: str = "values") -
                               F.count(m).alias("n_rows"))
 
 
-def value_moments(obs: DataFrame, by: str = "measurement", col: str = "value") -> DataFrame:
-    return obs.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg(col).alias("mean"),
-                               F.stddev_pop(col).alias("std_pop"))
+def value_counts(df: DataFrame, by: Sequence[str] = ("measurement",), col: str = "values") -> DataFrame:
+    """``by, value, n``: how often each value was observed.
 
+    Packed series have at most 65,536 distinct values, so this table stays small. Counts of new series can be
+    added to stored ones (:func:`merged_counts`), and all value statistics follow from them without the series.
+    """
+    return observed_values(df, by, col).groupBy(*by, "value").agg(F.count(F.lit(1)).alias("n"))
 
-def tail_quantiles(obs: DataFrame, by: str = "measurement", col: str = "value",
-                   percents: Sequence[int] = (100, 1000)) -> DataFrame:
-    """Exact low and high bounds at ranks L+1 and n-L+1 (L = n div p).
 
-    Values are counted per distinct value first (float16 data has at most
-    65,536 distinct values), then a running count per group locates each
-    rank. No global sort of the raw values is needed.
-    """
-    counts = obs.groupBy(by, col).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(by).orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("hi_rank", F.sum("c").over(w))
-              .withColumn("lo_rank", F.col("hi_rank") - F.col("c") + 1)
-              .withColumn("n", F.sum("c").over(Window.partitionBy(by))))
-    def hit(r):
-        return (F.col("lo_rank") <= r) & (F.col("hi_rank") >= r)
-
-    aggs = []
+def merged_counts(*counts: DataFrame, by: Sequence[str] = ("measurement",)) -> DataFrame:
+    rows = counts[0]
+    for more in counts[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy(*by, "value").agg(F.sum("n").alias("n"))
+
+
+def value_stats(counts: DataFrame, by: Sequence[str] = ("measurement",), percents: Sequence[int] = (100, 1000)) -> DataFrame:
+    """Per group: n, mean, population std, and exact low and high bounds at ranks L+1 and n-L+1 (L = n div p)."""
+    group = Window.partitionBy(*by)
+    upto = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total, high = F.sum("n").over(group), F.sum("n").over(upto)
+    ranked = counts.select(*by, "value", "n", total.alias("_total"), (F.sum(F.col("value") * F.col("n")).over(group) / total).alias("_mean"), high.alias("_high"))
+
+    def at(rank):
+        return F.max(F.when((F.col("_high") - F.col("n") < rank) & (F.col("_high") >= rank), F.col("value")))
+
+    bounds = []
     for p in percents:
-        big_l = F.floor(F.col("n") / p)
-        r_low = big_l + 1
-        r_high = F.least(F.col("n") - big_l + 1, F.col("n"))
-        aggs.append(F.max(F.when(hit(r_low), F.col(col))).alias(f"low{p}"))
-        aggs.append(F.max(F.when(hit(r_high), F.col(col))).alias(f"high{p}"))
-    return ranked.groupBy(by).agg(*aggs)
+        cut = F.floor(F.col("_total") / p)
+        bounds += [at(cut + 1).alias(f"low{p}"), at(F.least(F.col("_total") - cut + 1, F.col("_total"))).alias(f"high{p}")]
+    off = F.col("value") - F.col("_mean")
+    return ranked.groupBy(*by).agg(F.sum("n").alias("n"), F.first("_mean").alias("mean"), F.sqrt(F.sum(off * off * F.col("n")) / F.sum("n")).alias("std_pop"), *bounds)
 
 
 def tail_quantiles_approx(obs: DataFrame, by: str = "measurement", col: str = "value",
@@ -91,11 +94,9 @@ def missing_profile(df: DataFrame, by: str = "measurement", col: str = "values")
 
 def seasonal_profile(df: DataFrame, by: str = "measurement", col: str = "values", n: int = N_DAYS) -> DataFrame:
     """Per group and day: valid count, mean, population std, mean -/+ std."""
-    obs = observed_values(df, [by], col)
-    stats = obs.groupBy(by, "day").agg(F.count(F.lit(1)).alias("n_valid"), F.avg("value").alias("mean"),
-                                       F.stddev_pop("value").alias("std_pop"))
-    grid = df.select(by).distinct().select(by, F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("day"))
-    out = grid.join(stats, [by, "day"], "left").withColumn("n_valid", F.coalesce("n_valid", F.lit(0)).cast("bigint"))
+    # Missing days stay in the rows: they count for no statistic but keep days that no series has.
+    days = df.select(by, F.posexplode(F.coalesce(F.col(col), F.array_repeat(F.lit(None).cast("double"), n))).alias("day", "value"))
+    out = days.groupBy(by, "day").agg(F.count("value").alias("n_valid"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std_pop"))
     return out.select(by, "day", "n_valid", "mean", "std_pop",
                       (F.col("mean") - F.col("std_pop")).alias("lower"),
                       (F.col("mean") + F.col("std_pop")).alias("upper"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import text as T
 from kestrel.operators import text as TX
-from kestrel.operators.relational import filter_min_length, subtract_values
+from kestrel.operators.relational import filter_min_length, number_rows, subtract_values
 from kestrel.sources.files import read_table
 from kestrel.sources.posts import valid_posts
 
@@ -26,14 +26,8 @@ def _post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word with its count; rank by count descending, then word.
-
-    The distinct words are bounded by the language's vocabulary, so the
-    final rank over them is a small sort after a fully distributed count.
-    """
-    counts = TX.word_counts(_book(spark, data_dir))
-    w = Window.orderBy(F.desc("n"), F.asc("word"))
-    return counts.select(F.row_number().over(w).cast("bigint").alias("rank"), "word", "n")
+    """Every word with its count; rank by count descending, then word."""
+    return number_rows(TX.word_counts(_book(spark, data_dir)), [F.desc("n"), F.asc("word")]).select("rank", "word", "n")
 
 
 def top_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Exact repeats removed. Rows equal in their keys are exact copies, so
-    the shuffle hashes the three keys rather than the 730-byte vectors."""
-    return raw.dropDuplicates(KEYS)
+    """Exact repeats removed. Whole rows are compared, by a hash of what follows the
+    keys, so rows that share a key but differ both stay."""
+    rest = [c for c in raw.columns if c not in KEYS]
+    return raw.withColumn("_rest", F.xxhash64(*rest)).dropDuplicates([*KEYS, "_rest"]).drop("_rest")
 
 
 def unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +72,7 @@ def series_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_stats_of(u: DataFrame) -> DataFrame:
-    obs = S.observed_values(u, ["measurement"])
-    return S.value_moments(obs).join(S.tail_quantiles(obs), "measurement") \
-        .select("measurement", "n", "mean", "std_pop", "low100", "high100", "low1000", "high1000")
+    return S.value_stats(S.value_counts(u))
 
 
 def weather_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +107,10 @@ def region_filter(measurements=MODEL_MEASUREMENTS):
             & F.col("longitude").between(*LON_RANGE))
 
 
-def kept_from_raw(raw: DataFrame, measurements=MODEL_MEASUREMENTS) -> DataFrame:
+def kept_from_raw(raw: DataFrame, measurements=MODEL_MEASUREMENTS, places=()) -> DataFrame:
     """Kept series from packed rows: the key filters run on the Parquet scan
     (pushed down) before deduplication and decoding; the gap count after."""
-    u = unpack_series(distinct_rows(raw.where(region_filter(measurements)).select(*KEYS, "vector")))
+    u = unpack_series(distinct_rows(raw.where(region_filter(measurements)).select(*KEYS, *places, "vector")))
     return u.withColumn("n_missing", S.n_missing("values")).where(F.col("n_missing") <= MAX_MISSING)
 
 
@@ -239,13 +238,6 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.daily_panel(observed_values(spark, data_dir))
 
 
-def weather_stations_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations in 256 rectangles of similar weather-row count (8-letter codes)."""
-    per_station = _raw(spark, data_dir).groupBy("station").agg(
-        F.count(F.lit(1)).alias("n"), F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"))
-    return P.geo_tiles(per_station, weight="n")
-
-
 # ---- the whole job --------------------------------------------------------------
 
 def run_weather_job(spark: SparkSession, raw: DataFrame, out_dir: str | None = None) -> DataFrame:
