@@ -19,10 +19,11 @@ from kestrel.sources.files import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Possessive groups match what the plain ones do, without a stack that grows with the match.
+# Possessive groups match what the plain ones do, without a stack that grows with the match. A match starts only where a run
+# of its characters does, or right behind the last match (``\G``), so that a long run is not tried again from each character.
 STRICT = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
-    "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }

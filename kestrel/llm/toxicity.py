@@ -149,10 +149,11 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> tupl
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every whole text.
+    """``doc_id, held_out, score, predicted, text_hash`` for every whole text.
 
     A fifth of the ids (``held_out``) is never learnt from. Null text counts as empty; an empty text
-    gets the score of a text without any known n-gram. Repeated rows give repeated results.
+    gets the score of a text without any known n-gram. Repeated rows give repeated results, an empty table none.
+    ``text_hash`` (xxhash64 of the text) tells rows of one id apart. Texts may have any length.
     """
     kept, weight, start = train(docs.where(~in_fold(F.col("doc_id"), HELD_OUT_FOLD)), labels)
 
@@ -163,10 +164,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 feature = place[feature]
                 owner, feature = once(owner[feature > 0], feature[feature > 0])
                 margin = np.bincount(owner, weight[feature - 1], minlength=last - first) + start
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), pa.array(1 / (1 + np.exp(-margin)))], names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), pa.array(1 / (1 + np.exp(-margin))),
+                                                  batch.column("text_hash").slice(first, last - first)], names=["doc_id", "score", "text_hash"])
 
-    scored = text_rows(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
-    return scored.select("doc_id", in_fold(F.col("doc_id"), HELD_OUT_FOLD).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = text_rows(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")) \
+        .mapInArrow(run, "doc_id long, score double, text_hash long")
+    return scored.select("doc_id", in_fold(F.col("doc_id"), HELD_OUT_FOLD).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_hash")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from kestrel.llm import private_data
 
@@ -52,6 +53,15 @@ def test_strict_spans_equal_plain_version(spark, odd_docs, no_docs, sf01):
     assert all(set(strict_spans(t).split(",")) <= {*by_id[i].split(","), ""} for i, t in docs.select("doc_id", "text").collect())
 
 
+def test_time_follows_the_length_of_unbroken_runs(spark):
+    # Made-up texts as embedded data leaves them: tried again from each character, they would take hours.
+    texts = ["x" * 1_000_000 + " a@b.org " + "y" * 1_000_000, "@" + "z" * 1_000_000, "1.2 " + "7" * 1_000_000 + ".5"]
+    started = time.monotonic()
+    rows = {r.doc_id: r for r in private_data.span_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert rows[0].spans == "email:1000001:1000008" and (rows[1].spans, rows[2].spans) == ("", "")
+    assert time.monotonic() - started < 60
+
+
 def test_labelers_add_wide_spans_and_redaction_removes_all(spark):
     # Invented contact data for the test.
     texts = ["please call (212) 555-0187 today", "mail to ann (at) host (dot) com now", "order 212-555-0187x is late", "ip a@b.org, 5",
