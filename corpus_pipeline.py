@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps, with all their columns; the last one
 returns token pieces with their place in the sequences. :func:`run` writes every stage as a table.
+
+Null texts count as empty, texts may have any length, and an empty table gives an empty table. Extra columns stay.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from kestrel.sources.files import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents scored as toxic."""
+    """Leave out documents scored as toxic. The text alone decides, so null and repeated ids do no harm."""
     scores = toxicity.toxicity_scores(docs, read_table(spark, data_dir, "labels"))
-    return docs.join(through_table(scores.where("predicted = 1").select("doc_id").distinct(), "toxic"), "doc_id", "left_anti").select(docs.columns)
+    toxic = through_table(scores.where("predicted = 1").select("text_hash").distinct(), "toxic")
+    return docs.join(toxic, F.xxhash64(F.coalesce("text", F.lit(""))) == toxic["text_hash"], "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,9 +29,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    A repeated id goes only if all its texts are copies; documents without an id stay.
+    """
     groups = similar_sets.near_duplicate_texts(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("doc_id is not null").groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("copy")).where("copy")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
