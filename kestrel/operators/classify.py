@@ -22,10 +22,10 @@ EXP_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def parse_numeric_csv(lines: DataFrame, n_fields: int, label_first: bool, number: str = PLAIN_NUMBER) -> DataFrame:
     """Numeric CSV lines to (line_id, label, features, valid).
 
-    A line is valid with exactly ``n_fields`` pieces, each (trimmed) a number.
+    A line is valid with exactly ``n_fields`` pieces, each (trimmed) a number; a null line is not.
     """
     pieces = F.transform(F.split(F.col("value"), ",", -1), lambda p: F.trim(p))
-    valid = (F.size(pieces) == n_fields) & F.forall(pieces, lambda p: p.rlike(number))
+    valid = F.coalesce((F.size(pieces) == n_fields) & F.forall(pieces, lambda p: p.rlike(number)), F.lit(False))
     nums = F.transform(pieces, lambda p: p.try_cast("double"))
     if label_first:
         label, feats = F.element_at(nums, 1), F.slice(nums, 2, n_fields - 1)

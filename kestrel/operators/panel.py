@@ -44,13 +44,13 @@ def to_yearly_series(daily: DataFrame, keys: Sequence[str], date: str = "date",
                                                   lambda i: F.try_element_at(F.col("m"), i)).alias("values"))
 
 
-def daily_panel(obs: DataFrame, entity: str = "station", by: str = "measurement") -> DataFrame:
+def daily_panel(obs: DataFrame, rows: DataFrame, entity: str = "station", by: str = "measurement") -> DataFrame:
     """Observed (entity, by, year, day, value) as one timeline per entity.
 
-    t = (year - first year of the group) * 365 + day; date from (year, day).
+    t = (year - first year of the group) * 365 + day; date from (year, day). The first year is that of ``rows``,
+    the series behind the values: they may begin with a year without any reading.
     """
-    first = obs.groupBy(by).agg(F.min("year").alias("_y0"))
-    x = obs.join(F.broadcast(first), by)
+    x = obs.join(rows.groupBy(by).agg(F.min("year").alias("_y0")), by)
     t = ((F.col("year") - F.col("_y0")) * N_DAYS + F.col("day")).cast("int")
     return x.select(entity, by, t.alias("t"), day_to_date(F.col("year"), F.col("day")).alias("date"), "value")
 

@@ -235,7 +235,7 @@ def coefficient_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.daily_panel(observed_values(spark, data_dir))
+    return P.daily_panel(observed_values(spark, data_dir), _raw(spark, data_dir))
 
 
 # ---- the whole job --------------------------------------------------------------
@@ -362,11 +362,11 @@ LEFT JOIN mean mj ON mj.measurement = dj.measurement AND mj.day = dj.day
 """
 
 DAILY_PANEL_SQL = f"""
-WITH o AS ({OBSERVED_VALUES_SQL})
-SELECT station, measurement, ((year - min(year) OVER (PARTITION BY measurement)) * 365 + day)::INT AS t,
+WITH o AS ({OBSERVED_VALUES_SQL}), f AS (SELECT measurement, min(year) AS first FROM weather_years GROUP BY 1)
+SELECT station, measurement, ((year - first) * 365 + day)::INT AS t,
        (make_date(year, 1, 1) + (day + CASE WHEN (year % 4 = 0 AND year % 100 <> 0 OR year % 400 = 0) AND day >= 59 THEN 1 ELSE 0 END)::INT) AS date,
        value
-FROM o
+FROM o JOIN f USING (measurement)
 """
 
 

@@ -84,9 +84,9 @@ def key_from_path(path_col, suffix: str = ".csv"):
 def restrict_keys(df: DataFrame, key: str, include: DataFrame | None = None,
                   exclude: DataFrame | None = None) -> DataFrame:
     if include is not None:
-        df = df.join(F.broadcast(include.select(key).distinct()), key, "left_semi")
+        df = df.join(include.select(key).distinct(), key, "left_semi")
     if exclude is not None:
-        df = df.join(F.broadcast(exclude.select(key).distinct()), key, "left_anti")
+        df = df.join(exclude.select(key).distinct(), key, "left_anti")
     return df
 
 

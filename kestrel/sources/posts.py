@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POST_SCHEMA = "array<struct<id_str:string, text:variant, created_at:string, user:variant>>"
+POST_SCHEMA = "array<struct<id_str:string, text:variant, created_at:string, user:variant, end:string>>"
 
 _MONTHS = "array('Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec')"
 _CREATED_AT = (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
@@ -37,10 +37,13 @@ def parse_post_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ..
     Output: line_id, reason, post_id, user_id, text, created_at, then any
     ``keep`` columns of the input carried along unchanged.
     """
-    # Read as the only element of a list, a line with text after its object does not parse.
-    found = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), POST_SCHEMA,
+    # Read as a list with a mark behind it: the mark is in second place only if the line is one object and nothing
+    # else. It depends on the line, so no line can hold its own.
+    mark = F.xxhash64(value).cast("string")
+    found = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(',{"end":"'), mark, F.lit('"}]')), POST_SCHEMA,
                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    j = F.when((F.size(found) == 1) & F.trim(F.col(value)).startswith("{"), found[0])
+    whole = (F.size(found) == 2) & (found[1]["end"] == mark) & F.ltrim(F.col(value), F.lit(" \t\r\n")).startswith("{")
+    j = F.when(whole, found[0])
     # The one-element explode is a barrier: filters on parsed fields cannot be
     # pushed below it, so each line is parsed exactly once (the parse is not
     # code-generated, and a pushed filter would repeat it per referenced field).

@@ -37,7 +37,7 @@ def test_no_returns_give_no_components(spark):
 
 def test_every_event_line_is_parsed_or_set_aside(spark, tmp_path):
     good = ",".join(["1.0e+00"] * 29)
-    lines = [(1, good), (2, ""), (3, good + ",1"), (4, good.replace("1.0e+00", "x", 1)), (5, good), (6, "")]
+    lines = [(1, good), (2, ""), (3, good + ",1"), (4, good.replace("1.0e+00", "x", 1)), (5, good), (6, ""), (7, None)]
     spark.createDataFrame(lines, "line_id long, value string").write.parquet(f"{tmp_path}/particle_lines.parquet")
     assert {r["line_id"] for r in cover.particle_ingest(spark, str(tmp_path)).collect()} == {1, 5}
-    assert sorted(r["line_id"] for r in cover.particle_quarantine(spark, str(tmp_path)).collect()) == [2, 3, 4, 6]
+    assert sorted(r["line_id"] for r in cover.particle_quarantine(spark, str(tmp_path)).collect()) == [2, 3, 4, 6, 7]

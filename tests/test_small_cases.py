@@ -307,9 +307,10 @@ def test_post_lines_must_be_one_json_object(spark):
     # Invented and deliberately broken lines for the test.
     good = '{"id_str":"1","text":"t","user":{"id_str":"7"}}'
     lines = [good, f" {good} ", good.replace('"', "'"), good + " more", good + good, f"{good},{good}", good.replace('"1"', "NaN"),
-             good.replace('{"id_str":"7"}', '"u"'), '{"text":"t"}', good.replace('"t"', "5"), "", None, "[1]", "5"]
+             good.replace('{"id_str":"7"}', '"u"'), '{"text":"t"}', good.replace('"t"', "5"), "", None, "[1]", "5",
+             good + "] more", good + "][" + good, f"\t{good}\n", good + ',{"end":"1"}] more']
     rows = parse_post_lines(spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")).collect()
-    assert [r.reason for r in sorted(rows)] == [None, None, *["unparsable"] * 5, "no_user_id", "no_user_id", "no_text", *["unparsable"] * 4]
+    assert [r.reason for r in sorted(rows)] == [None, None, *["unparsable"] * 5, "no_user_id", "no_user_id", "no_text", *["unparsable"] * 6, None, "unparsable"]
 
 
 def test_tokens_need_free_edges_and_entities_are_decoded(spark):
