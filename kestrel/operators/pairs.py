@@ -89,44 +89,3 @@ def blocked_gram(long_df: DataFrame, entity: str, t: str, features: Sequence[str
 
     schema = "entity_a string, entity_b string, " + ", ".join(f"{n} double" for n in names)
     return x.groupBy("_lo", "_hi").applyInPandas(solve, schema)
-
-
-def blocked_knn(emb: DataFrame, entity: str, vector: str, k: int, block_size: int = 1024,
-                n_blocks: int | None = None, include_self: bool = True) -> DataFrame:
-    """Exact k nearest entities by squared Euclidean distance, ties by name.
-
-    Every block pair yields at most k candidates per entity; a per-entity
-    top-k over the candidates (at most k per block) gives the exact answer.
-    """
-    nb = n_blocks or choose_blocks(emb, entity, block_size)
-    x = _with_block_pairs(emb.select(entity, vector), entity, nb)
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
-        rows = []
-        blocks = {}
-        for blk in {lo, hi}:
-            sel = pdf[pdf["_blk"] == blk]
-            names = sel[entity].astype(str).to_numpy()
-            vecs = np.array([np.asarray(v, dtype=np.float64) for v in sel[vector]])
-            blocks[blk] = (names, vecs)
-        pairs = [(lo, hi)] if lo == hi else [(lo, hi), (hi, lo)]
-        for qa, qb in pairs:
-            qn, qv = blocks[qa]
-            cn, cv = blocks[qb]
-            if len(qn) == 0 or len(cn) == 0:
-                continue
-            d2 = ((qv[:, None, :] - cv[None, :, :]) ** 2).sum(axis=2)
-            for i, q in enumerate(qn):
-                dist = d2[i]
-                cand = np.arange(len(cn))
-                if not include_self:
-                    cand = cand[cn != q]
-                order = cand[np.lexsort((cn[cand], dist[cand]))][:k]
-                for j in order:
-                    rows.append((q, cn[j], float(dist[j])))
-        return pd.DataFrame(rows, columns=["query", "neighbor", "distance"])
-
-    cands = x.groupBy("_lo", "_hi").applyInPandas(solve, "query string, neighbor string, distance double")
-    from kestrel.operators.relational import top_k_per_group
-    return top_k_per_group(cands, ["query"], [F.asc("distance"), F.asc("neighbor")], k)

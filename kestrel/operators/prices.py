@@ -77,6 +77,20 @@ def return_components(rows: DataFrame, days: np.ndarray, n_keys: int) -> DataFra
     by the time span. Returns ``component, eigenvalue, cumulative_share, axis`` (a unit vector over ``days``) for
     the first ``min(n_keys, len(days))`` components; all later ones are 0. The share is NULL without any variance.
     """
+    found = "component int, eigenvalue double, cumulative_share double, axis array<double>"
+    if n_keys <= len(days):
+        # With no more keys than days, the key-by-key matrix is the smaller one.
+        def few(part: pd.DataFrame) -> pd.DataFrame:
+            m = centred(part, days)
+            values, mixes = np.linalg.eigh(m @ m.T / len(days))
+            values = np.maximum(values[::-1], 0.0)
+            if not values.any():
+                return pd.DataFrame({"component": [], "eigenvalue": [], "cumulative_share": [], "axis": []})
+            scale = np.where(values > values[0] * 1e-12, 1 / np.sqrt(np.maximum(values, 1e-300) * len(days)), 0.0)
+            return pd.DataFrame({"component": np.arange(1, len(values) + 1, dtype=np.int32), "eigenvalue": values,
+                                 "cumulative_share": np.cumsum(values) / values.sum(), "axis": list((m.T @ mixes[:, ::-1] * scale).T)})
+
+        return rows.withColumn("matrix", F.lit(0)).groupBy("matrix").applyInPandas(few, found)
     schema = "day int, products array<double>"
 
     def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,7 +121,7 @@ def return_components(rows: DataFrame, days: np.ndarray, n_keys: int) -> DataFra
 
     parts = rows.repartition(math.ceil(n_keys / KEYS_PER_TASK) or 1, "days").mapInPandas(products, schema)
     merged = parts.groupBy(F.floor(F.col("day") / DAYS_PER_TASK).alias("block")).applyInPandas(merge, schema)
-    return merged.withColumn("matrix", F.lit(0)).groupBy("matrix").applyInPandas(solve, "component int, eigenvalue double, cumulative_share double, axis array<double>")
+    return merged.withColumn("matrix", F.lit(0)).groupBy("matrix").applyInPandas(solve, found)
 
 
 def component_entries(rows: DataFrame, days: np.ndarray, components: DataFrame, d: int = 10, key: str = "ticker") -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import prices as PX
-from kestrel.operators.pairs import blocked_knn
-from kestrel.operators.relational import label_or_key
+from kestrel.operators.neighbours import nearest_neighbours
+from kestrel.operators.relational import label_or_key, number_rows
 from kestrel.session import cut_lineage, scratch_path
-from kestrel.sources.files import key_from_path, read_table, write_csv, write_parquet
+from kestrel.sources.files import key_from_path, read_table, write_parquet
 
 # Tickers left out of the analysis.
 DENY = ("STT", "BSX", "PRGO", "WMB", "CMG")
@@ -45,21 +45,37 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _returns(spark, data_dir).select("ticker", "date", "price", "log_return")
 
 
-def wide_table(returns: DataFrame) -> DataFrame:
-    """Date rows with <ticker>_P (price) and <ticker>_D (return) columns."""
-    tickers = sorted(r[0] for r in returns.select("ticker").distinct().collect())
-    wide = returns.groupBy("date").pivot("ticker", tickers).agg(F.first("price").alias("P"), F.first("log_return").alias("D"))
-    return wide.orderBy("date")
+def wide_lines(returns: DataFrame) -> DataFrame:
+    """``date, value``: the lines of a CSV with a price (``_P``) and a return (``_D``) column per ticker; the header has no date.
+
+    A date is one row whatever the number of tickers: its filled cells in ticker order, with the commas of the gaps between.
+    """
+    tickers = number_rows(returns.select("ticker").distinct(), [F.asc("ticker")], "place", 0)
+    n = tickers.count()
+    quoted = F.when(F.col("ticker").rlike('[",\\r\\n]'), F.concat(F.lit('"'), F.regexp_replace("ticker", '"', '""'), F.lit('"'))).otherwise(F.col("ticker"))
+    header = tickers.agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", quoted.alias("name")))), lambda t: F.concat(F.lit(","), t["name"], F.lit("_P,"), t["name"], F.lit("_D"))), "").alias("cells"))
+    cell = F.struct("place", F.concat(F.lit(","), F.col("price").cast("string"), F.lit(","), F.col("log_return").cast("string")).alias("text"))
+    days = returns.join(tickers, "ticker").groupBy("date").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+    gap = lambda size: F.repeat(F.lit(",,"), size.cast("int"))
+    filled = F.transform("cells", lambda c, i: F.concat(gap(c["place"] - F.coalesce(F.get("cells", i - 1)["place"], F.lit(-1)) - 1), c["text"]))
+    line = F.concat(F.col("date").cast("string"), F.array_join(filled, ""), gap(F.lit(n - 1) - F.element_at("cells", -1)["place"]))
+    return header.select(F.lit(None).cast("date").alias("date"), F.concat(F.lit("date"), "cells").alias("value")).union(days.select("date", line.alias("value")))
+
+
+def export_wide_csv(returns: DataFrame, path: str) -> str:
+    """One CSV file of prices and returns, a line for each date; its single task sorts no more than one row per date."""
+    wide_lines(returns).repartition(1).sortWithinPartitions(F.asc_nulls_first("date")).select("value").write.mode("overwrite").text(path)
+    return path
 
 
 def wide_returns_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wide_table(_returns(spark, data_dir))
+    """The lines of the exported CSV."""
+    return spark.read.text(export_wide_csv(_returns_table(spark, data_dir), scratch_path(spark, "wide-returns")))
 
 
 def _returns_table(spark, data_dir):
-    """Returns written once to the shared folder: the covariance reads them
-    three times (date count, block count, products)."""
-    return cut_lineage(_returns(spark, data_dir).select("ticker", "date", "log_return"))
+    """Prices and returns written once to the shared folder, as their users read them several times."""
+    return cut_lineage(_returns(spark, data_dir))
 
 
 def return_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +115,7 @@ def _labels(spark, data_dir, tickers: DataFrame, col: str = "ticker") -> DataFra
 
 
 def nearest_of(spark, data_dir, emb: DataFrame, k: int = K_NEIGHBOURS, include_self: bool = True) -> DataFrame:
-    nn = blocked_knn(emb, "ticker", "embedding", k, include_self=include_self)
+    nn = nearest_neighbours(emb, "ticker", "embedding", k, include_self=include_self)
     nn = nn.select(F.col("query").alias("ticker"), "rank", "neighbor", "distance")
     return _labels(spark, data_dir, nn, "neighbor").select("ticker", "rank", "neighbor", "distance", "label")
 
@@ -120,6 +136,13 @@ def knn_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.join(own, "ticker").select("ticker", "predicted", "votes", "own_label")
 
 
+def sector_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True sector against the one that a ticker's neighbours suggest, with its share of the true sector's tickers."""
+    known = read_table(spark, data_dir, "ticker_info").select("ticker", "sector_id")
+    pairs = knn_sector(spark, data_dir).join(known, "ticker").groupBy("sector_id", "predicted").agg(F.count(F.lit(1)).alias("n_tickers"))
+    return pairs.withColumn("share", F.col("n_tickers") / F.sum("n_tickers").over(Window.partitionBy("sector_id")))
+
+
 def sector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tickers = _returns(spark, data_dir).select("ticker").distinct()
     return (_labels(spark, data_dir, tickers).groupBy("label")
@@ -139,7 +162,7 @@ def run_stock_job(spark: SparkSession, quotes: DataFrame, ticker_info_dir: str,
     out = (out_dir or scratch_path(spark, "stock-job")).rstrip("/")
     write_parquet(PX.log_returns(daily_prices(quotes)), f"{out}/returns")
     returns = spark.read.parquet(f"{out}/returns")
-    write_csv(wide_table(returns), f"{out}/wide_returns_csv")
+    export_wide_csv(returns, f"{out}/wide_returns_csv")
     write_parquet(PX.fractal_dimension(PX.box_counts(returns, scales=SCALES), *SCALES), f"{out}/fractal_dimension")
     emb = cut_lineage(_embeddings(returns))
     write_parquet(nearest_of(spark, ticker_info_dir, emb), f"{out}/nearest_tickers")

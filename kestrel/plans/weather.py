@@ -7,7 +7,7 @@ save the model -> decompose every kept series -> write the decomposed table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import panel as P
@@ -25,6 +25,8 @@ MAX_MISSING = 50
 LAT_RANGE = (24.0, 50.0)
 LON_RANGE = (-125.0, -66.0)
 N_COMPONENTS = 3
+# Stands for an unknown height in the station table.
+MISSING_ELEVATION = -999.9
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +197,34 @@ def coefficient_map(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("measurement", "station", "n_years", "mean_coeff_1", "name", "latitude", "longitude", "scaled")
 
 
+def variance_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of each series that the day means explain and, of the rest, each component."""
+    shares = {"by_mean": 1 - F.col("res_mean"), "by_1": 1 - F.col("res_1"), "by_2": F.col("res_1") - F.col("res_2"), "by_3": F.col("res_2") - F.col("res_3")}
+    return decompose_series(spark, data_dir).select(*KEYS, *(share.alias(name) for name, share in shares.items()))
+
+
+def elevation_effect_of(stations: DataFrame) -> DataFrame:
+    """Correlation and slope of ``mean_coeff_1`` over ``elevation``, per measurement.
+
+    Both are taken around the means, so heights in metres and small coefficients lose no digits.
+    """
+    group = Window.partitionBy("measurement")
+    off = {name: F.col(name) - F.avg(name).over(group) for name in ("elevation", "mean_coeff_1")}
+    rows = stations.select("measurement", off["elevation"].alias("x"), off["mean_coeff_1"].alias("y"), "elevation", "mean_coeff_1")
+    sums = rows.groupBy("measurement").agg(F.count(F.lit(1)).alias("n_stations"), F.sum(F.col("x") * F.col("x")).alias("xx"), F.sum(F.col("y") * F.col("y")).alias("yy"),
+                                           F.sum(F.col("x") * F.col("y")).alias("xy"), F.max(F.abs("mean_coeff_1")).alias("size"),
+                                           (F.min("elevation") < F.max("elevation")).alias("heights"))
+    varied = F.col("heights") & (F.col("yy") > F.col("n_stations") * F.pow(F.col("size") * 1e-12, 2))
+    return sums.select("measurement", "n_stations", F.when(varied, F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))).alias("correlation"),
+                       F.when(F.col("heights"), F.col("xy") / F.col("xx")).alias("slope"))
+
+
+def elevation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a station's height explains its mean first coefficient."""
+    heights = read_table(spark, data_dir, "stations").select("station", "elevation").where(F.col("elevation") != MISSING_ELEVATION)
+    return elevation_effect_of(coefficient_map(spark, data_dir).join(heights, "station"))
+
+
 def reconstruct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = _kept(spark, data_dir)
     rows, model = fitted_model(kept)
