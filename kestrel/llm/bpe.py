@@ -21,6 +21,8 @@ from kestrel.sources.files import read_table
 
 # Fragments remembered by one task before it starts anew; a bound on memory only.
 REMEMBERED = 600_000
+# Longer fragments, such as whole texts without blanks, seldom come again and are not remembered.
+LONGEST = 256
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -67,6 +69,7 @@ class FragmentCoder:
         self.tokenizer.no_padding()
         self.table = forced_boundaries(list(json.loads(tokenizer_json)["model"]["vocab"]))
         self.known: dict[bytes, tuple[str, int, str]] = {}
+        self.long: list[bytes] = []
 
     def learn(self, parts: set[bytes]) -> None:
         """Encode the fragments not met before."""
@@ -75,6 +78,7 @@ class FragmentCoder:
         new = [p for p in parts if p not in self.known]
         coded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
         back = self.tokenizer.decode_batch(coded, skip_special_tokens=False)
+        self.long += [p for p in new if len(p) > LONGEST]
         self.known.update((p, (",".join(map(str, ids)), len(ids), text)) for p, ids, text in zip(new, coded, back))
 
     def encode(self, data: np.ndarray) -> tuple[str, int, str]:
@@ -83,6 +87,8 @@ class FragmentCoder:
         if not self.known.keys() >= (distinct := set(parts)):
             self.learn(distinct)
         found = [self.known[p] for p in parts]
+        while self.long:
+            del self.known[self.long.pop()]
         return ",".join([f[0] for f in found if f[1]]), sum([f[1] for f in found]), "".join([f[2] for f in found])
 
 
@@ -94,7 +100,8 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, digests: bool = False) ->
     """Token ids of every whole text and the text they decode to; with ``digests``, their SHA-256 instead.
 
     ``tokenizer_json`` is the content of a byte-level BPE file of the tokenizers library. Null text
-    counts as empty and has no tokens. Repeated rows give repeated results.
+    counts as empty and has no tokens. Repeated rows give repeated results, an empty table none. Texts may have
+    any length.
     """
     names = DIGESTS if digests else ENCODED
 

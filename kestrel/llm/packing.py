@@ -32,6 +32,8 @@ END_ID = 1
 SEARCH_STEPS = 2_000
 # Words remembered by one task before it starts anew; a bound on memory only.
 REMEMBERED = 600_000
+# Longer words, such as whole texts without blanks, seldom come again and are not remembered.
+LONGEST = 256
 # Groups that the pieces of one length are ranked in, so that a common length is no single task.
 RANK_GROUPS = 1024
 
@@ -65,7 +67,9 @@ class WordCoder(dict):
             ids = [t.id for p in parts for t in self.model.tokenize(p if p.isascii() else p.encode().decode("latin-1").translate(HIDDEN_BYTES))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= LONGEST:
+            self[word] = packed
         return packed
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:

@@ -118,3 +118,15 @@ def test_search_leaves_hopeless_fillings():
     # 700 and all small sizes leave 90 free, whatever small ones are left out; only 500 twice is exact.
     left = Counter({700: 1, 500: 2} | {size: 1 for size in range(1, 21)})
     assert packing.complete(1000, sorted(left, reverse=True), left) == [500, 500]
+
+
+def test_long_unbroken_texts_are_not_remembered():
+    # Made-up texts without blanks, as Chinese or Japanese pages have them.
+    texts = ["语言模型" * 200 + str(k) + "。" for k in range(5)]
+    coder, words = bpe.FragmentCoder(read("byte_bpe_50k.json")), packing.WordCoder(read("word_bpe_49k.json"))
+    plain = [Tokenizer.from_str(read(name)) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")]
+    for text in texts:
+        data = text.encode()
+        assert coder.encode(np.frombuffer(data, np.uint8))[0] == ",".join(map(str, plain[0].encode(text, add_special_tokens=False).ids))
+        assert np.frombuffer(next(iter(words.encode([data]))), "<u4").tolist() == plain[1].encode(text, add_special_tokens=False).ids
+    assert not coder.known and not words
