@@ -47,3 +47,19 @@ def test_previous_smaller():
     values = np.random.default_rng(1).permutation(200)
     want = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(200)]
     assert repeats.previous_smaller(values).tolist() == want
+
+
+def test_kept_text_of_all_documents(spark, sf01):
+    docs = [(r.doc_id, (r.text or "").encode()) for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()]
+    size = repeats.LENGTH
+    starts = [np.fromiter((hash(data[i:i + size]) for i in range(len(data) - size + 1)), np.int64) for _, data in docs]
+    names, counts = np.unique(np.concatenate(starts), return_counts=True)
+    want, often = {}, names[counts > 1]
+    for (doc_id, data), found in zip(docs, starts):
+        gone = np.zeros(len(data) + 1, int)
+        for i in np.flatnonzero(often[np.minimum(np.searchsorted(often, found), len(often) - 1)] == found):
+            gone[i] += 1
+            gone[i + size] -= 1
+        want[doc_id] = np.frombuffer(data, np.uint8)[np.cumsum(gone[:-1]) == 0].tobytes()
+    got = {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(spark.read.parquet(f"{sf01}/documents.parquet"), False).collect()}
+    assert got == want
