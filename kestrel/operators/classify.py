@@ -147,6 +147,13 @@ def save_model(model, path: str, describe: bool = True) -> str:
     return path
 
 
+def best_depth(train: DataFrame, depths: Sequence[int], make_fn, seed: int, key: str) -> int:
+    """The depth with the fewest errors on a part of the training rows that is held back for it; the smallest of equals."""
+    rows = assign_split(train.drop("split"), (0.7, 0.3), seed, key)
+    errors = depth_sweep(rows, depths, make_fn).where(F.col("split") == "test").orderBy("error", "depth").first()
+    return errors["depth"] if errors else depths[0]
+
+
 def load_model(path: str, kind: str = "boosted"):
     """Reload a model stored by :func:`save_model` ('boosted' or 'forest')."""
     from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel

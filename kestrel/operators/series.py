@@ -113,7 +113,25 @@ def scale_series(df: DataFrame, kinds: Sequence[str], divisor: float = 10.0, by:
 ROW_BLOCK = 32
 
 
+# Groups whose sums a task holds at a time, each two d x d matrices.
+HELD_GROUPS = 16
+
+
 def _partial_moments(by: str, col: str, d: int, blk: int = ROW_BLOCK):
+    def blocks(acc: dict) -> Iterator[pa.RecordBatch]:
+        # One row per group and block of matrix rows; each carries the group's
+        # column sums so the merge knows every day mean without another pass.
+        for key, (zz, mm, sz, sm) in acc.items():
+            starts = list(range(0, d, blk))
+            yield pa.RecordBatch.from_pydict({
+                by: pa.array([key] * len(starts), pa.string()),
+                "blk": pa.array(np.array(starts, dtype=np.int32) // blk),
+                "sxx": pa.array([zz[i:i + blk].ravel() for i in starts], pa.list_(pa.float64())),
+                "nboth": pa.array([mm[i:i + blk].ravel() for i in starts], pa.list_(pa.float64())),
+                "sx": pa.array([sz] * len(starts), pa.list_(pa.float64())),
+                "nx": pa.array([sm] * len(starts), pa.list_(pa.float64())),
+            })
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict = {}
         for b in batches:
@@ -122,6 +140,9 @@ def _partial_moments(by: str, col: str, d: int, blk: int = ROW_BLOCK):
                 continue
             g = b.column(b.schema.get_field_index(by)).to_numpy(zero_copy_only=False)[ok]
             for key in pd.unique(g):
+                if key not in acc and len(acc) == HELD_GROUPS:
+                    yield from blocks(acc)
+                    acc = {}
                 xs = x[g == key]
                 m = ~np.isnan(xs)
                 z = np.where(m, xs, 0.0)
@@ -131,18 +152,7 @@ def _partial_moments(by: str, col: str, d: int, blk: int = ROW_BLOCK):
                 s[1] += mf.T @ mf
                 s[2] += z.sum(axis=0)
                 s[3] += mf.sum(axis=0)
-        # One row per group and block of matrix rows; each carries the group's
-        # column sums so the merge knows every day mean without another pass.
-        for key, (zz, mm, sz, sm) in acc.items():
-            starts = list(range(0, d, blk))
-            yield pa.RecordBatch.from_pydict({
-                by: pa.array([key] * len(starts), pa.string()),
-                "blk": pa.array(np.array(starts, dtype=np.int32) // blk),
-                "sxx": pa.array([zz[i:i + blk].ravel() for i in starts], pa.list_(pa.float64())),
-                "nboth": pa.array([mm[i:i + blk].ravel() for i in starts], pa.list_(pa.float64())),
-                "sx": pa.array([sz] * len(starts), pa.list_(pa.float64())),
-                "nx": pa.array([sm] * len(starts), pa.list_(pa.float64())),
-            })
+        yield from blocks(acc)
     return run
 
 
@@ -150,25 +160,35 @@ def _partial_moments(by: str, col: str, d: int, blk: int = ROW_BLOCK):
 TASKS_PER_SUM = 64
 
 
-def covariance_rows(df: DataFrame, by: str = "measurement", col: str = "values", d: int = N_DAYS) -> DataFrame:
-    """Masked covariance as d rows per group: i, mean_i, cov_row[d], n_both_row[d].
+MOMENT_SUMS = ("sxx", "nboth", "sx", "nx")
+
 
-    Each task accumulates Z'Z, M'M and column sums per group (Z zero-filled
+def covariance_sums(df: DataFrame, by: str = "measurement", col: str = "values", d: int = N_DAYS) -> DataFrame:
+    """The sums behind a masked covariance, in blocks of matrix rows: ``by, blk, sxx, nboth, sx, nx``.
+
+    Sums of different rows add up, so those of new series can be stored beside older ones. Each task accumulates Z'Z, M'M and column sums per group (Z zero-filled
     values, M the presence mask) with one matrix product per group and Arrow
     batch, and emits them in blocks of matrix rows. Blocks are summed over
     ``TASKS_PER_SUM`` map tasks at a time and then as a whole, so the memory of
     a merge stays small with very many map tasks, and never grows with rows.
     """
-    schema = (f"{by} string, blk int, sxx array<double>, nboth array<double>, "
-              "sx array<double>, nx array<double>")
-    sums = ["sxx", "nboth", "sx", "nx"]
+    schema = f"{by} string, blk int, " + ", ".join(f"{c} array<double>" for c in MOMENT_SUMS)
     parts = df.select(by, col).mapInArrow(_partial_moments(by, col, d), schema) \
         .withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_PER_SUM))
 
     def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pdf[[by, "blk"]].head(1).assign(**{c: [np.sum(np.stack(pdf[c].to_numpy()), axis=0)] for c in sums})
+        return pdf[[by, "blk"]].head(1).assign(**{c: [np.sum(np.stack(pdf[c].to_numpy()), axis=0)] for c in MOMENT_SUMS})
+
+    return parts.groupBy(by, "blk", "tasks").applyInPandas(add, schema)
+
+
+def covariance_rows(df: DataFrame, by: str = "measurement", col: str = "values", d: int = N_DAYS) -> DataFrame:
+    """Masked covariance as d rows per group: i, mean_i, cov_row[d], n_both_row[d]."""
+    return covariance_of_sums(covariance_sums(df, by, col, d), by, d)
+
 
-    parts = parts.groupBy(by, "blk", "tasks").applyInPandas(add, schema)
+def covariance_of_sums(parts: DataFrame, by: str = "measurement", d: int = N_DAYS) -> DataFrame:
+    """The rows of :func:`covariance_rows` from all stored sums of each group."""
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         sxx = np.sum(np.stack(pdf["sxx"].to_numpy()), axis=0)

@@ -27,14 +27,14 @@ def keyed_records(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", F.element_at(f, -1).alias("label"), f.alias("fields"))
 
 
-def classify_records(lines: DataFrame) -> DataFrame:
-    """line_id, duration, label and reason (NULL for a valid record)."""
+def classify_records(lines: DataFrame, keep_fields: bool = False) -> DataFrame:
+    """line_id, duration, label and reason (NULL for a valid record), with all fields as text if asked for."""
     f = _fields(F.col("value"))
     first = F.element_at(f, 1)
     reason = (F.when(F.size(f) != N_FIELDS, F.lit("field_count"))
               .when(~first.rlike("^[0-9]+$"), F.lit("bad_duration")))
     return lines.select("line_id", first.try_cast("bigint").alias("duration"),
-                        F.element_at(f, -1).alias("label"), reason.alias("reason"))
+                        F.element_at(f, -1).alias("label"), reason.alias("reason"), *([f.alias("fields")] if keep_fields else []))
 
 
 def valid_records(lines: DataFrame) -> DataFrame:
