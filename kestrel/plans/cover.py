@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import classify as C
 from kestrel.operators.relational import expand_range
 from kestrel.session import scratch_path
-from kestrel.sources.files import read_table
+from kestrel.sources.files import read_table, write_parquet
 
 COVER_FIELDS = 55
 PARTICLE_FIELDS = 29
 SEED = 255
+FOREST_DEPTHS = (1, 3, 6, 10, 15, 20)
 POSITIVE = 2
 COVER_NAMES = {1: "Spruce/Fir", 2: "Lodgepole Pine", 3: "Ponderosa Pine", 4: "Cottonwood/Willow",
                5: "Aspen", 6: "Douglas-fir", 7: "Krummholz"}
@@ -100,6 +101,40 @@ def slope_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_range(slope, "x", "i").select("line_id", "i")
 
 
+def run_cover_type_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Tells all cover types apart: writes ``quarantine``, ``model`` and ``predictions`` of the test rows; returns how types are confused.
+
+    Rows are split by their features, so equal ones never stand on both sides. The depth is chosen on a part of the
+    training rows. Without training rows there is no model and no result.
+    """
+    out = out_dir.rstrip("/")
+    parsed = C.parse_numeric_csv(lines, COVER_FIELDS, label_first=False)
+    known = F.col("valid") & F.coalesce(F.col("label").isin([float(t) for t in COVER_NAMES]), F.lit(False))
+    write_parquet(parsed.withColumn("known", known), f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    reason = F.when(F.col("valid"), F.lit("unknown_type")).otherwise(F.lit("not_numeric_csv"))
+    write_parquet(parsed.where(~F.col("known")).select("line_id", reason.alias("reason")), f"{out}/quarantine")
+    # Adding 0.0 makes -0.0 equal to 0.0 for the hash too.
+    content = F.xxhash64(F.transform("features", lambda x: x + F.lit(0.0)))
+    rows = C.assign_split(parsed.where("known").select("line_id", "label", "features", content.alias("content")), (0.7, 0.3), SEED, "content")
+    train, test = (rows.where(F.col("split") == name) for name in ("train", "test"))
+    confused = "label int, predicted int, n_rows bigint, share double"
+    if train.isEmpty():
+        return spark.createDataFrame([], confused)
+    depth = C.best_depth(train, FOREST_DEPTHS, lambda t, d: C.train_random_forest(t, d, 10, SEED), SEED + 1, "content")
+    model = C.train_random_forest(train, depth, 10, SEED)
+    C.save_model(model, f"{out}/model")
+    write_parquet(C.predict(model, test), f"{out}/predictions")
+    scored = spark.read.schema("line_id bigint, label double, prediction double").parquet(f"{out}/predictions")
+    counts = scored.groupBy(F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("predicted")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("label")))
+
+
+def cover_type_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cover types a forest tells apart and which it confuses, on rows that it has not seen."""
+    return run_cover_type_job(spark, _cover_lines(spark, data_dir), scratch_path(spark, "cover-types"))
+
+
 # ---- particle events -----------------------------------------------------------
 
 def _particle_lines(spark, data_dir):
