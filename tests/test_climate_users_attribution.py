@@ -1,5 +1,6 @@
 """Station climate, return attribution and user forecasts against SQL; repost scores against a dense solution."""
 
+import datetime
 import json
 import os
 
@@ -69,3 +70,32 @@ def test_only_reposts_of_others_link(spark):
                                                            line("1", None), line("1", "x"), line("1", ...), line("3", {"user": {"id_str": ""}}), "{", None]
     rows = spark.createDataFrame(list(enumerate(values)), "line_id bigint, value string")
     assert sorted(map(tuple, users.repost_links(rows).collect())) == [("1", "2"), ("3", "")]
+
+
+def test_attribution_equals_plain_least_squares(spark):
+    random = np.random.default_rng(8)
+    sectors = {"a": "x", "b": "x", "c": "x", "d": "y", "e": "y", "f": "z"}
+    days = [datetime.date(2020, 1, 1) + datetime.timedelta(i) for i in range(40)]
+    # "g" has no sector, "flat" never varies, and some days are missing.
+    returns = {(t, d): 0.0 if t == "flat" else float(random.normal() / 50) for t in [*sectors, "g", "flat"] for d in days if random.random() < 0.9}
+
+    def fit(y, x):
+        x, y = x - x.mean(), y - y.mean()
+        slope = x @ y / (x @ x) if x @ x > 1e-20 else 0.0
+        return slope, y - slope * x
+
+    market = {d: np.mean([r for (_, day), r in returns.items() if day == d]) for d in days}
+    dates = {t: [d for d in days if (t, d) in returns] for t in [*sectors, "g", "flat"]}
+    first = {t: fit(np.array([returns[t, d] for d in ds]), np.array([market[d] for d in ds])) for t, ds in dates.items()}
+    left = {(t, d): e for t, ds in dates.items() for d, e in zip(ds, first[t][1])}
+    got = {r.ticker: r for r in attribution.attributed_returns(
+        spark.createDataFrame([(*k, v) for k, v in returns.items()], "ticker string, date date, log_return double"),
+        spark.createDataFrame(list(sectors.items()), "ticker string, sector_id string")).collect()}
+    assert got.keys() == dates.keys() and got["flat"][1:] == (len(dates["flat"]), 0.0, None, None, None)
+    for t in [*sectors, "g"]:
+        mates = [o for o in sectors if o != t and sectors[o] == sectors.get(t)]
+        sector = np.array([np.mean([left[o, d] for o in mates if (o, d) in left] or [0.0]) for d in dates[t]])
+        own = fit(first[t][1], sector)[1]
+        r = np.array([returns[t, d] for d in dates[t]])
+        total, rest = np.sum((r - r.mean()) ** 2), np.sum(first[t][1] ** 2)
+        assert got[t][1:] == pytest.approx((len(r), first[t][0], 1 - rest / total, (rest - own @ own) / total, own @ own / total))
