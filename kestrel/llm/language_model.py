@@ -2,8 +2,9 @@
 
 The model is a trie of byte contexts. A byte is predicted from the longest context seen in training; where the
 byte never followed it, the model escapes to the next shorter context and leaves out all bytes that the longer
-one had offered. Every distinct context of the corpus takes part: the trie lies in buckets by the last two
-bytes of the context, and groups of documents ask the buckets for the code lengths of what they hold.
+one had offered. Every distinct context of the corpus takes part: the trie lies in buckets by the last three
+bytes of the context, and groups of documents ask the buckets for the code lengths of what they hold. Contexts
+of up to two bytes are counted beforehand, for all buckets.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from kestrel.llm.words import LOWER, word_hashes
 from kestrel.sources.files import read_table
 
 ORDER = 5
+# Contexts of up to this many bytes are known to every task: at most 2 ** 24 of them with their symbol.
+SHORT = 2
 # These bytes never occur in UTF-8: what stands before a text, and its end.
 START, END = 0xFE, 0xFF
 SYMBOLS = 255
@@ -62,24 +65,23 @@ def found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarra
     return np.where(keys[at] == wanted, values[at], 0.0)
 
 
-def code_lengths(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def code_lengths(keys: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """log10 of the probability of every key's symbol in its context.
 
-    ``counts`` are 0 for keys that training lacks. ``pairs[a, b]`` says how often byte b follows byte a in all
-    training texts and serves the contexts of one byte and none. Escapes are estimated by method D: each
-    distinct symbol lends half a count to the escape.
+    ``counts`` are 0 for keys that training lacks. ``short`` has the sorted symbols after ``SHORT`` bytes of all training
+    texts with their counts and serves the contexts up to that length. Escapes are estimated by method D: each distinct
+    symbol lends half a count to the escape.
     """
     byte, trained = np.uint64(8), counts > 0
     model = []
     for order in range(ORDER, -1, -1):
-        if order >= 2:
+        if order > SHORT:
             grams, n, _ = summed(shorter(keys[trained], order), counts[trained].astype(float))
-        elif order == 1:
-            a, b = np.nonzero(pairs)
-            grams, n = (a.astype(np.uint64) << byte) | b.astype(np.uint64), pairs[a, b].astype(float)
+        elif order == SHORT:  # only what follows the contexts asked for
+            asked = np.isin(short[0] >> byte, shorter(keys, order) >> byte)
+            grams, n = short[0][asked], short[1][asked].astype(float)
         else:
-            grams = np.flatnonzero(pairs.sum(0)).astype(np.uint64)
-            n = pairs.sum(0)[grams.astype(int)].astype(float)
+            grams, n, _ = summed(((short[0] >> np.uint64(8 * (SHORT - order + 1))) << byte) | (short[0] & np.uint64(0xFF)), short[1].astype(float))
         model.append((order, grams, n))
     result, open_, gone, gone_symbols = np.zeros(len(keys)), np.full(len(keys), True), np.zeros(len(keys)), np.zeros(len(keys))
     for place, (order, grams, n) in enumerate(model):
@@ -107,21 +109,22 @@ def nearest(grams: np.ndarray) -> np.ndarray:
     return ((grams >> np.uint64(16)) << np.uint64(8)) | (grams & np.uint64(0xFF))
 
 
-def byte_pairs(docs: DataFrame) -> np.ndarray:
-    """How often each byte (or end) follows each byte (or start) in ``docs``: a table of fixed size."""
+def short_contexts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol after ``SHORT`` bytes that ``docs`` hold, sorted, and how often it occurs.
+
+    The table cannot outgrow ``2 ** 24`` rows, and UTF-8 allows few of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(1 << 16, np.int64)
+        seen = np.zeros(1 << 8 * (SHORT + 1), np.int64)
         for batch in batches:
             for _, _, data, bounds in utf8_blocks(batch.column("text")):
-                pairs += np.bincount(byte_contexts(data, bounds, 1)[1].view(np.int64), minlength=1 << 16)
-        held = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(pairs[held])], names=["pair", "n"])
+                np.add.at(seen, byte_contexts(data, bounds, SHORT)[1].view(np.int64), 1)
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], names=["gram", "n"])
 
-    pairs = np.zeros(1 << 16, np.int64)
-    for row in text_rows(docs).select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        pairs[row["pair"]] = row["n"]
-    return pairs.reshape(256, 256)
+    table = text_rows(docs).select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow().sort_by("gram")
+    return table.column("gram").to_numpy().astype(np.uint64), table.column("n").to_numpy()
 
 
 def held_keys(table: pa.Table, count: bool = True) -> Iterable[lookup.Keys]:
@@ -137,8 +140,8 @@ def held_keys(table: pa.Table, count: bool = True) -> Iterable[lookup.Keys]:
 
 
 def bucket_of(kind: int, keys: np.ndarray) -> np.ndarray:
-    """Contexts go by their two nearest bytes, so that all shorter contexts of a key lie together; words by themselves."""
-    return lookup.mixed(keys >> np.uint64(8 * (ORDER - 1)) if kind == CONTEXT else keys)
+    """Contexts go by their nearest bytes, so that those of a key that are longer than ``SHORT`` lie together; words by themselves."""
+    return lookup.mixed(keys >> np.uint64(8 * (ORDER - SHORT)) if kind == CONTEXT else keys)
 
 
 def scored_texts(docs: DataFrame, held_out_fold: int = HELD_OUT_FOLD) -> DataFrame:
@@ -150,11 +153,11 @@ def scored_texts(docs: DataFrame, held_out_fold: int = HELD_OUT_FOLD) -> DataFra
     """
     rows, n = lookup.in_groups(docs)
     rows = rows.withColumn("held_out", in_fold(F.col("doc_id"), held_out_fold))
-    pairs = byte_pairs(rows.where("not held_out"))
+    short = short_contexts(rows.where("not held_out"))
 
     def answer(kind: int, keys: np.ndarray, counts: np.ndarray):
         if kind == CONTEXT:
-            return code_lengths(keys, counts, pairs).astype(np.float32), 0, 0
+            return code_lengths(keys, counts, short).astype(np.float32), 0, 0
         return counts, int((counts > 0).sum()), int(counts.sum())
 
     answers = lookup.ask(rows, n, held_keys, bucket_of, answer)

@@ -73,15 +73,13 @@ def test_scores_equal_plain_trie(spark, odd_docs, no_docs, sf001, monkeypatch):
 def test_probabilities_sum_to_one():
     follows = trie(["abracadabra", "abab", "zé"])
     import numpy as np
-    pairs = np.zeros((256, 256), np.int64)
-    for (a, *rest), n in ((c, n) for c, n in follows.items() if len(c) == 1):
-        for s, m in n.items():
-            pairs[a, s] += m
+    number = lambda context, symbol: int.from_bytes(bytes(reversed(context)) + bytes([symbol]), "big")
+    triples = sorted((number(c, s), m) for c, n in follows.items() if len(c) == lm.SHORT for s, m in n.items())
+    short = np.array([k for k, _ in triples], np.uint64), np.array([m for _, m in triples])
     for context in (b"abrac", b"xxxab", b"zzzzz"):
-        def key(s):
-            return int.from_bytes(bytes(reversed(context)) + bytes([s]), "big")
-        grams = {int.from_bytes(bytes(reversed(c)) + bytes([s]), "big"): m for c, n in follows.items() if len(c) == lm.ORDER for s, m in n.items()}
+        key = lambda s: number(context, s)
+        grams = {number(c, s): m for c, n in follows.items() if len(c) == lm.ORDER for s, m in n.items()}
         wanted = {key(s): 0 for s in range(256) if s != lm.START} | grams
         keys = np.array(sorted(wanted), np.uint64)
-        lengths = dict(zip(keys.tolist(), lm.code_lengths(keys, np.array([wanted[int(k)] for k in keys]), pairs)))
+        lengths = dict(zip(keys.tolist(), lm.code_lengths(keys, np.array([wanted[int(k)] for k in keys]), short)))
         assert sum(10 ** lengths[key(s)] for s in range(256) if s != lm.START) == pytest.approx(1)
