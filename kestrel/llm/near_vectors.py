@@ -70,6 +70,14 @@ def hashed(classes: DataFrame) -> DataFrame:
     return classes.mapInPandas(run, f"class long, copies long, vector {vector}, buckets array<long>")
 
 
+def earlier_buckets(part: pd.DataFrame) -> np.ndarray:
+    """The bucket of each row in every table, or a number of its own where it was alone or the table comes later."""
+    keys = np.repeat(part["class"].to_numpy()[:, None], TABLES, 1)
+    row = np.repeat(np.arange(len(part)), part["met_table"].map(len))
+    keys[row, np.concatenate(part["met_table"].to_numpy()).astype(int)] = np.concatenate(part["met_bucket"].to_numpy())
+    return keys
+
+
 def near_links(classes: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """``class, links, other``: partial numbers of linked vectors of other classes, and one linked class of each component found.
 
@@ -80,7 +88,12 @@ def near_links(classes: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     names = vectors.select("class", F.posexplode("buckets").alias("table", "bucket"))
     crowd = names.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     pools = 1 + (crowd.agg(F.sum("n")).first()[0] or 0) // POOL
-    rows = names.join(crowd, ["table", "bucket"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    shared = names.join(crowd, ["table", "bucket"]).groupBy("class").agg(F.array_sort(F.collect_list(F.struct(F.col("table").cast("tinyint").alias("table"), "bucket", "n"))).alias("shared"))
+    # A row of a table takes along only the shared buckets of earlier tables, which tell whether a pair was met there.
+    earlier = lambda name: F.transform(F.slice("shared", 1, F.col("place")), lambda x: x[name])
+    rows = vectors.select("class", "copies", "vector").join(shared, "class").select("class", "copies", "vector", "shared", F.posexplode("shared").alias("place", "own")) \
+        .select("class", "copies", "vector", "own.*", earlier("table").alias("met_table"), earlier("bucket").alias("met_bucket")) \
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     # Buckets of one block are many and small: each call takes a pool of them. A larger one has calls of its own.
     name = F.xxhash64("table", "bucket")
     rows = rows.withColumn("pool", F.when(F.col("blocks") == 1, F.pmod(name, F.lit(pools))).otherwise(name)) \
@@ -101,7 +114,7 @@ def near_links(classes: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["table", "bucket"])
-        unit, keys = units(part["vector"]), np.stack(part["buckets"].to_numpy())
+        unit, keys = units(part["vector"]), earlier_buckets(part)
         table, bucket, block, copies, names = (part[c].to_numpy() for c in ("table", "bucket", "block", "copies", "class"))
         sides = int(part["low"].iloc[0]), int(part["high"].iloc[0])
         starts = np.flatnonzero((table[1:] != table[:-1]) | (bucket[1:] != bucket[:-1])) + 1
@@ -121,8 +134,7 @@ def near_links(classes: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         held = links > 0
         return pd.DataFrame({"class": names[held], "links": links[held].astype(np.int64), "other": names[root[held]]})
 
-    return rows.select("table", "bucket", "pool", "low", "high", "block", "class").join(vectors, "class") \
-        .groupBy(F.size("vector"), "pool", "low", "high").applyInPandas(compare, "class long, links long, other long")
+    return rows.drop("n", "blocks", "with").groupBy(F.size("vector"), "pool", "low", "high").applyInPandas(compare, "class long, links long, other long")
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", least: float = LEAST_COSINE) -> DataFrame:
