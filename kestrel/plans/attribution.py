@@ -53,7 +53,7 @@ def attributed_returns(returns: DataFrame, sectors: DataFrame) -> DataFrame:
 def return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's daily movement split into the market's part, its sector's and its own."""
     sectors = read_table(spark, data_dir, "ticker_info").select("ticker", "sector_id")
-    return attributed_returns(cut_lineage(daily_returns(spark, data_dir)), sectors)
+    return attributed_returns(daily_returns(spark, data_dir), sectors)
 
 
 # ---- reference SQL (DuckDB) ----------------------------------------------------

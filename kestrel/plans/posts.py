@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import text as TX
 from kestrel.operators.relational import assign_groups, count_rows
+from kestrel.session import stored
 from kestrel.sources.files import read_table, scan_manifest, write_parquet
 from kestrel.sources.posts import VALID_COLUMNS, parse_post_lines, quarantined_posts, valid_posts
 
@@ -41,7 +42,8 @@ def post_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_posts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _valid(spark, data_dir)
+    """All valid posts, stored as a table."""
+    return stored(_valid(spark, data_dir), "valid-posts")
 
 
 def quarantined_posts_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import prices as PX
 from kestrel.operators.neighbours import nearest_neighbours
 from kestrel.operators.relational import label_or_key, number_rows
-from kestrel.session import cut_lineage, scratch_path
+from kestrel.session import cut_lineage, scratch_path, stored
 from kestrel.sources.files import key_from_path, read_table, write_parquet
 
 # Tickers left out of the analysis.
@@ -42,7 +42,8 @@ def _returns(spark, data_dir):
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _returns(spark, data_dir).select("ticker", "date", "price", "log_return")
+    """A row for each ticker and date with the return to the next one, stored as a table."""
+    return stored(_returns(spark, data_dir).select("ticker", "date", "price", "log_return"), "daily-returns")
 
 
 def wide_lines(returns: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import panel as P
 from kestrel.operators import series as S
 from kestrel.operators.relational import extreme_rows, filter_equals, minmax_scale
-from kestrel.session import cut_lineage, scratch_path
+from kestrel.session import scratch_path, stored
 from kestrel.sources.files import read_table, write_parquet
 from kestrel.sources.packed import pack_series, unpack_series
 
@@ -50,11 +50,12 @@ def weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unpack_series(_raw(spark, data_dir))
+    """Every row with its values as an array, stored as a table."""
+    return stored(unpack_series(_raw(spark, data_dir)), "unpacked-series")
 
 
 def weather_pack(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pack_series(weather_unpack(spark, data_dir))
+    return pack_series(unpack_series(_raw(spark, data_dir)))
 
 
 def snwd_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +110,15 @@ def region_filter(measurements=MODEL_MEASUREMENTS):
             & F.col("longitude").between(*LON_RANGE))
 
 
+def complete_series(packed: DataFrame) -> DataFrame:
+    """Unpacked series with at most ``MAX_MISSING`` gaps, and their ``n_missing``."""
+    return unpack_series(packed).withColumn("n_missing", S.n_missing("values")).where(F.col("n_missing") <= MAX_MISSING)
+
+
 def kept_from_raw(raw: DataFrame, measurements=MODEL_MEASUREMENTS, places=()) -> DataFrame:
     """Kept series from packed rows: the key filters run on the Parquet scan
     (pushed down) before deduplication and decoding; the gap count after."""
-    u = unpack_series(distinct_rows(raw.where(region_filter(measurements)).select(*KEYS, *places, "vector")))
-    return u.withColumn("n_missing", S.n_missing("values")).where(F.col("n_missing") <= MAX_MISSING)
+    return complete_series(distinct_rows(raw.where(region_filter(measurements)).select(*KEYS, *places, "vector")))
 
 
 def _kept(spark, data_dir):
@@ -131,14 +136,13 @@ def means_of(rows: DataFrame) -> DataFrame:
 
 
 def fitted_model(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Covariance rows and components, each checkpointed once.
+    """Covariance rows and components, each saved as a table and read back.
 
     Both are bounded by 365 x 365 per measurement whatever the data volume,
-    so pinning them in the shared checkpoint folder is cheap and keeps every
-    later use from re-reading the series.
+    so saving them is cheap and keeps every later use from re-reading the series.
     """
-    rows = cut_lineage(S.covariance_rows(kept))
-    return rows, cut_lineage(S.fit_pca(rows))
+    rows = stored(S.covariance_rows(kept), "covariance")
+    return rows, stored(S.fit_pca(rows), "components")
 
 
 def weather_pca_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,14 +162,11 @@ def _basis(rows: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def decompose_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = _kept(spark, data_dir)
+    """A dozen numbers for each kept series, stored as a table."""
+    packed = stored(distinct_rows(_raw(spark, data_dir).where(region_filter()).select(*KEYS, "vector")), "kept-rows")
+    kept = complete_series(packed)
     rows, model = fitted_model(kept)
-    return S.decompose_series(kept.select(*KEYS, "values"), _basis(rows, model), N_COMPONENTS)
-
-
-def _decomposed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decomposed series (a dozen numbers per series), checkpointed for reuse."""
-    return cut_lineage(decompose_series(spark, data_dir))
+    return stored(S.decompose_series(kept.select(*KEYS, "values"), _basis(rows, model), N_COMPONENTS), "decomposed-series")
 
 
 def well_explained_of(dec: DataFrame) -> DataFrame:
@@ -177,18 +178,14 @@ def well_explained_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_explained_of(decompose_series(spark, data_dir))
 
 
-def _well_explained_table(spark, data_dir):
-    return well_explained_of(_decomposed_table(spark, data_dir))
-
-
 def extreme_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    good = _well_explained_table(spark, data_dir)
+    good = well_explained_series(spark, data_dir)
     return extreme_rows(good, ["measurement"], "coeff_2", 12, ["station", "year"]) \
         .select("measurement", "side", "rank", "station", "year", "coeff_2", "res_2")
 
 
 def coefficient_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    dec = _decomposed_table(spark, data_dir)
+    dec = decompose_series(spark, data_dir)
     per = dec.groupBy("measurement", "station").agg(F.count(F.lit(1)).alias("n_years"),
                                                     F.avg("coeff_1").alias("mean_coeff_1"))
     meta = read_table(spark, data_dir, "stations").select("station", "name", "latitude", "longitude")
@@ -242,7 +239,7 @@ def approximation_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
-    dec = _decomposed_table(spark, data_dir).where(F.col("res_mean").isNotNull())
+    dec = decompose_series(spark, data_dir).where(F.col("res_mean").isNotNull())
     return S.ecdf(dec, "res_mean", "measurement")
 
 
@@ -251,17 +248,17 @@ def _cells(dec: DataFrame) -> DataFrame:
 
 
 def year_station_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.effect_rms(_cells(_decomposed_table(spark, data_dir)), "year", "station", "value") \
+    return P.effect_rms(_cells(decompose_series(spark, data_dir)), "year", "station", "value") \
         .select("measurement", "n_cells", "rms_raw", "rms_less_year", "rms_less_station")
 
 
 def alternating_demean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.alternating_demean(_cells(_decomposed_table(spark, data_dir)), "year", "station", "value", 5)
+    return P.alternating_demean(_cells(decompose_series(spark, data_dir)), "year", "station", "value", 5)
 
 
 def coefficient_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-by-station table of the first coefficient, one column per station."""
-    return P.pivot_panel(_cells(_decomposed_table(spark, data_dir)), ["measurement", "year"], "station", "value")
+    return P.pivot_panel(_cells(decompose_series(spark, data_dir)), ["measurement", "year"], "station", "value")
 
 
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
