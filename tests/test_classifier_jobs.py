@@ -1,5 +1,6 @@
 """The intrusion and cover type jobs: counts that add up, splits without shared records, and fewer errors than the commonest answer."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.plans import connections, cover, intrusions
@@ -41,3 +42,18 @@ def test_cover_type_job(spark, sf01, tmp_path):
     assert sum(r.n_rows for r in rows if r.label != r.predicted) < total - max(per_label.values())
     aside = spark.read.parquet(f"{out}/quarantine")
     assert aside.count() + cover.cover_ingest(spark, sf01).where(F.col("label").isin(*range(1, 8))).count() == lines.count()
+
+
+def test_boosted_cover_model(spark, sf01, tmp_path):
+    errors = {r.split: r for r in cover.cover_boosted_trees(spark, sf01).collect()}
+    labels = {r.line_id: r.label for r in cover.cover_binary_labels(spark, sf01).collect()}
+    test = {r.line_id for r in cover.cover_split(spark, sf01).where("split = 'test'").collect()}
+    predicted = cover.cover_predictions(spark, sf01).collect()
+    assert {r.line_id: r.label for r in predicted} == {k: labels[k] for k in test} and len(predicted) == len(test) == errors["test"].n_rows
+    wrong = sum(r.prediction != r.label for r in predicted) / len(test)
+    assert wrong == pytest.approx(errors["test"].error)
+    ones = sum(labels[k] for k in test) / len(test)
+    assert wrong < min(ones, 1 - ones)
+    stored = cover.cover_model_store(spark, sf01, str(tmp_path / "model")).collect()
+    assert {r.line_id: r.prediction for r in stored} == {r.line_id: r.prediction for r in predicted}
+    assert all(r.prediction == r.reloaded_prediction for r in stored)
