@@ -38,8 +38,9 @@ def forecast_groups(users: DataFrame, pairs: DataFrame, unlisted: int = UNLISTED
     several times, so they should be written tables. Groups are few: their totals are one short list in every task. A user's
     own tokens are taken out of the counts instead of counting anew for each user. A group's score is its log share of the
     users plus, for every token that others use, ln((users of the group with it + 1) / (tokens of the group + distinct tokens)).
+    Users and tokens grow with the posts, so the joins on them are sorted ones, which send no table through the driver.
     """
-    listed = users.where(F.col("group_id").isNotNull())
+    users, listed = users.hint("merge"), users.where(F.col("group_id").isNotNull()).hint("merge")
     by_group = pairs.join(listed, "user_id").groupBy("token", "group_id").agg(F.count(F.lit(1)).alias("n"))
     tokens = cut_lineage(by_group.groupBy("token").agg(F.map_from_entries(F.collect_list(F.struct("group_id", "n"))).alias("groups"), F.sum("n").alias("n_all")))
     n_distinct = tokens.count()
@@ -49,7 +50,7 @@ def forecast_groups(users: DataFrame, pairs: DataFrame, unlisted: int = UNLISTED
                        for g, n in sorted(sizes.items())))
 
     own = F.when(F.col("group_id").isNotNull(), 1).otherwise(0)
-    uses = pairs.join(users, "user_id").join(tokens, "token", "left")
+    uses = pairs.join(users, "user_id").join(tokens.hint("merge"), "token", "left")
     others = F.coalesce(F.col("n_all"), F.lit(0)) - own
     # A group without the token adds ln(1) = 0, so only the groups in the token's map count.
     weights = F.explode_outer(F.when(others > 0, F.col("groups"))).alias("g", "n")
@@ -58,7 +59,7 @@ def forecast_groups(users: DataFrame, pairs: DataFrame, unlisted: int = UNLISTED
     logs = (uses.select("user_id", "group_id", weights).where(F.col("g").isNotNull())
             .groupBy("user_id", "g").agg(F.sum(F.log(F.col("n") + 1 - F.when(F.col("g") == F.col("group_id"), 1).otherwise(0))).alias("s"))
             .groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("g", "s"))).alias("logs")))
-    rows = users.join(counts, "user_id", "left").join(logs, "user_id", "left").fillna(0, ["n_own", "n_tokens"])
+    rows = users.join(counts.hint("merge"), "user_id", "left").join(logs.hint("merge"), "user_id", "left").fillna(0, ["n_own", "n_tokens"])
     if not sizes:
         return rows.select("user_id", F.lit(unlisted).alias("group_id"), "n_tokens", F.lit(None).cast("int").alias("predicted"))
     # Of a listed user's tokens, those that no other listed user has are not among the distinct ones.
@@ -83,7 +84,7 @@ def group_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A group for every posting user from the words they use; listed users show how well this works."""
     posts = cut_lineage(valid_posts(read_table(spark, data_dir, "post_lines").select("line_id", "value")).select("user_id", "text"))
     groups = read_table(spark, data_dir, "user_groups").select("user_id", "group_id")
-    users = cut_lineage(posts.select("user_id").distinct().join(groups, "user_id", "left"))
+    users = cut_lineage(posts.select("user_id").distinct().join(groups.hint("merge"), "user_id", "left"))
     return forecast_groups(users, cut_lineage(token_users(posts)))
 
 

@@ -99,3 +99,11 @@ def test_attribution_equals_plain_least_squares(spark):
         r = np.array([returns[t, d] for d in dates[t]])
         total, rest = np.sum((r - r.mean()) ** 2), np.sum(first[t][1] ** 2)
         assert got[t][1:] == pytest.approx((len(r), first[t][0], 1 - rest / total, (rest - own @ own) / total, own @ own / total))
+
+
+@pytest.mark.parametrize("query", [users.group_forecast])
+def test_tables_of_users_stay_off_the_driver(spark, sf001, query):
+    rows = query(spark, sf001)
+    assert rows.count() > 0 and rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
