@@ -101,7 +101,7 @@ def test_attribution_equals_plain_least_squares(spark):
         assert got[t][1:] == pytest.approx((len(r), first[t][0], 1 - rest / total, (rest - own @ own) / total, own @ own / total))
 
 
-@pytest.mark.parametrize("query", [users.group_forecast])
+@pytest.mark.parametrize("query", [users.group_forecast, users.repost_ranking])
 def test_tables_of_users_stay_off_the_driver(spark, sf001, query):
     rows = query(spark, sf001)
     assert rows.count() > 0 and rows.collect()
