@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import daybits, spectral
 from kestrel.operators.relational import number_rows
 from kestrel.plans import dependence
+from kestrel.session import cut_lineage
 
 
 def test_bitmaps_count_shared_days(spark):
@@ -76,6 +77,19 @@ def test_distance_bands_and_blocks_follow_from_all_pairs(spark, sf01):
         assert r.n_stations == len(group) and r.mean_score == (pytest.approx(sum(inside) / len(inside)) if inside else None)
 
 
+def test_components_and_blocks_need_no_table_of_pairs(spark, sf01, monkeypatch):
+    monkeypatch.setattr(daybits, "TILE", 5)
+    scores = dependence._scores_table(spark, sf01)
+    components = dependence.dependence_components_of(scores)
+    want = {(r.component, r.station): (r.loading, r.share) for r in components.collect()}
+    blocks = sorted(map(tuple, dependence.dependence_blocks_of(scores, components).collect()))
+    monkeypatch.setattr(dependence, "cut_lineage", lambda df: cut_lineage(df) if "score" not in df.columns else pytest.fail("pairs are written"))
+    got = {(r.component, r.station): (r.loading, r.share) for r in dependence.dependence_components(spark, sf01).collect()}
+    assert got.keys() == want.keys() and all(got[key] == pytest.approx(want[key], abs=1e-9) for key in want)
+    for g, w in zip(sorted(map(tuple, dependence.dependence_blocks(spark, sf01).collect())), blocks, strict=True):
+        assert g == pytest.approx(w)
+
+
 def test_map_keeps_stations_without_a_name(spark, sf01):
     rows = dependence.dependence_map(spark, sf01).collect()
     known = {r.station: r for r in spark.read.parquet(f"{sf01}/stations.parquet").collect()}
