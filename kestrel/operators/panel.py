@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from kestrel.session import cut_lineage
+from kestrel.sources.packed import pieces
 
 N_DAYS = 365
 
@@ -36,12 +40,25 @@ def to_yearly_series(daily: DataFrame, keys: Sequence[str], date: str = "date",
 
     29 February is left out. Repeated readings of one day keep the largest.
     """
-    d = (daily.select(*keys, F.year(date).alias("year"), date_to_day(F.col(date)).alias("day"), F.col(value).alias("v"))
-         .where(F.col("day").isNotNull()))
-    per_day = d.groupBy(*keys, "year", "day").agg(F.max("v").alias("v"))
-    rows = per_day.groupBy(*keys, "year").agg(F.map_from_entries(F.collect_list(F.struct("day", "v"))).alias("m"))
-    return rows.select(*keys, "year", F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                                                  lambda i: F.try_element_at(F.col("m"), i)).alias("values"))
+    day = date_to_day(F.col(date))
+    readings = daily.select(*keys, F.year(date).alias("year"), day.alias("day"), F.col(value).cast("double").alias("v")).where(F.col("day") < n)
+    # A year's readings are gathered before they are shuffled and put in their slots all at once.
+    years = readings.groupBy(*keys, "year").agg(F.collect_list(F.struct("day", "v")).alias("readings"))
+    names = [*keys, "year"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            lists = batch.column("readings")
+            days, found = lists.flatten().flatten()
+            known = np.asarray(found.is_valid())
+            slots = np.repeat(np.arange(len(lists)) * n, lists.value_lengths().to_numpy(zero_copy_only=False)) + days.to_numpy(zero_copy_only=False)
+            values, empty = np.full(len(lists) * n, -np.inf), np.ones(len(lists) * n, bool)
+            np.maximum.at(values, slots[known], found.to_numpy(zero_copy_only=False)[known])
+            empty[slots[known]] = False
+            series = pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1, dtype=np.int32) * n, pa.int32()), pa.array(values, mask=empty, from_pandas=False))
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), series], names=[*names, "values"])
+
+    return years.mapInArrow(run, StructType([*(years.schema[name] for name in names), StructField("values", ArrayType(DoubleType()))]))
 
 
 def daily_panel(obs: DataFrame, rows: DataFrame, entity: str = "station", by: str = "measurement") -> DataFrame:
