@@ -22,5 +22,5 @@ def test_series_survive_packing_in_pieces(spark):
     assert back == dict(rows)
     errors = series.approximation_error(wide, ["id"], (0, 2)).collect()
     assert len(errors) == 2 * sum(v is not None for _, v in rows)
-    x = np.nan_to_num(np.array(rows[-1][1], float))
-    assert errors[-2].error == pytest.approx(np.linalg.norm(x - x.mean()), abs=1e-6)
+    x = np.nan_to_num(np.array(rows[-2][1], float))
+    assert errors[-2].id == rows[-2][0] and errors[-2].error == pytest.approx(np.linalg.norm(x - x.mean()), abs=1e-6)
