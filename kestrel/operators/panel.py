@@ -67,7 +67,8 @@ def daily_panel(obs: DataFrame, rows: DataFrame, entity: str = "station", by: st
     t = (year - first year of the group) * 365 + day; date from (year, day). The first year is that of ``rows``,
     the series behind the values: they may begin with a year without any reading.
     """
-    x = obs.join(rows.groupBy(by).agg(F.min("year").alias("_y0")), by)
+    # One row for each group: sent to the observations, which a join by group would gather in one task.
+    x = obs.join(F.broadcast(rows.groupBy(by).agg(F.min("year").alias("_y0"))), by)
     t = ((F.col("year") - F.col("_y0")) * N_DAYS + F.col("day")).cast("int")
     return x.select(entity, by, t.alias("t"), day_to_date(F.col("year"), F.col("day")).alias("date"), "value")
 

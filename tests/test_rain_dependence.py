@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import daybits, spectral
 from kestrel.operators.relational import number_rows
-from kestrel.plans import dependence
+from kestrel.plans import dependence, weather
 from kestrel.session import cut_lineage
 
 
@@ -103,3 +103,14 @@ def test_rows_are_numbered_across_ranges(spark):
     assert got == sorted(got, key=lambda r: (-r[0], r[1])) and len(got) == 5000
     assert {r.rank for r in number_rows(rows, [F.asc("word")], first=0).collect()} == set(range(5000))
     assert number_rows(rows.limit(0), [F.asc("word")]).count() == 0
+
+
+def test_first_years_are_sent_to_the_observations(spark, sf01):
+    # A join by measurement would gather all observations of a measurement in one task.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = weather.daily_panel(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
