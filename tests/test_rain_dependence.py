@@ -114,3 +114,11 @@ def test_first_years_are_sent_to_the_observations(spark, sf01):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_days_of_long_records_are_all_counted(spark):
+    # Made-up records: every day is observed and wet, for more years than are counted together.
+    rows = [(name, year, [1.0] * 365) for name in ("s0", "s1", "s2") for year in range(1950, 2000 if name == "s0" else 2010)]
+    bits = daybits.day_bits(spark.createDataFrame(rows, "station string, year int, values array<double>"))
+    got = {(r.station_a, r.station_b): {r.m, r.n1, r.n2, r.l} for r in daybits.cooccurrence(bits, 1).collect()}
+    assert got == {("s0", "s1"): {50 * 365}, ("s0", "s2"): {50 * 365}, ("s1", "s2"): {60 * 365}}
