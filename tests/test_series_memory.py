@@ -24,3 +24,19 @@ def test_series_survive_packing_in_pieces(spark):
     assert len(errors) == 2 * sum(v is not None for _, v in rows)
     x = np.nan_to_num(np.array(rows[-2][1], float))
     assert errors[-2].id == rows[-2][0] and errors[-2].error == pytest.approx(np.linalg.norm(x - x.mean()), abs=1e-6)
+
+
+def test_packed_series_give_the_same_rows_as_arrays(spark):
+    # Made-up series: the k-th misses its first k days; one is null and one too short.
+    rows = [(k, "PRCP", [None if d < k else float((k * d) % 50) for d in range(365)]) for k in range(0, 80, 7)]
+    whole = packed_rows(spark, rows)
+    few = spark.createDataFrame([r for r in rows if r[0] <= 50], "id int, measurement string, values array<double>")
+    for run in (lambda df, **how: series.harmonic_coefficients(df, ["id"], 2, **how), lambda df, **how: series.approximation_error(df, ["id"], (0, 2), **how),
+                lambda df, **how: series.masked_covariance(df, **how)):
+        got = sorted(map(tuple, run(whole, col="vector", gaps=50).collect()))
+        assert got == [pytest.approx(row) for row in sorted(map(tuple, run(few).collect()))]
+
+
+def packed_rows(spark, rows):
+    whole = packed.pack_series(spark.createDataFrame(rows, "id int, measurement string, values array<double>"))
+    return whole.union(spark.createDataFrame([(900, "PRCP", None), (901, "PRCP", b"12")], whole.schema))
