@@ -122,3 +122,8 @@ def test_days_of_long_records_are_all_counted(spark):
     bits = daybits.day_bits(spark.createDataFrame(rows, "station string, year int, values array<double>"))
     got = {(r.station_a, r.station_b): {r.m, r.n1, r.n2, r.l} for r in daybits.cooccurrence(bits, 1).collect()}
     assert got == {("s0", "s1"): {50 * 365}, ("s0", "s2"): {50 * 365}, ("s1", "s2"): {60 * 365}}
+
+
+def test_stations_are_sent_to_few_blocks(spark):
+    rows = spark.range(3000).select(F.lit("PRCP").alias("measurement"), F.col("id").cast("string").alias("station"))
+    assert dependence._station_blocks(rows) == 12
