@@ -127,3 +127,29 @@ def test_days_of_long_records_are_all_counted(spark):
 def test_stations_are_sent_to_few_blocks(spark):
     rows = spark.range(3000).select(F.lit("PRCP").alias("measurement"), F.col("id").cast("string").alias("station"))
     assert dependence._station_blocks(rows) == 12
+
+
+def test_close_components_settle_in_few_products(spark, monkeypatch):
+    # Made-up scores whose fourth component barely stands out from the noise.
+    n, random = 300, np.random.default_rng(4)
+    matrix = np.triu(random.normal(size=(n, n)), 1)
+    signal, _ = np.linalg.qr(random.normal(size=(n, 4)))
+    matrix = np.triu(matrix + signal * [70, 60, 52, 46] @ signal.T, 1)
+    matrix += matrix.T
+    names = [f"s{i:03d}" for i in range(n)]
+    sums = spark.createDataFrame([(name, float(row.sum()), float(row @ row)) for name, row in zip(names, matrix)], "name string, total double, squares double")
+    products = []
+
+    def times(vectors, width):
+        products.append(width)
+        got = {r.name: r.newest for r in vectors.collect()}
+        return spark.createDataFrame(list(zip(names, (matrix @ [got[name] for name in names]).tolist())), "name string, newest array<double>")
+
+    monkeypatch.setattr(spectral, "WIDTH", 8)
+    found = {(r.component, r.name): r.loading for r in spectral.components_of_products(sums, times, 4).collect()}
+    centred = matrix - matrix.mean(0)
+    true = np.linalg.eigh(centred.T @ centred)[1][:, ::-1]
+    for c in range(4):
+        vector = true[:, c] * np.sign(true[np.argmax(np.abs(true[:, c])), c])
+        assert np.allclose([found[c + 1, name] for name in names], vector, atol=1e-6)
+    assert len(products) <= 18
