@@ -153,3 +153,18 @@ def test_close_components_settle_in_few_products(spark, monkeypatch):
         vector = true[:, c] * np.sign(true[np.argmax(np.abs(true[:, c])), c])
         assert np.allclose([found[c + 1, name] for name in names], vector, atol=1e-6)
     assert len(products) <= 18
+
+
+def test_days_are_dealt_once_for_all_products(spark):
+    # Made-up series of 20 stations, more than are multiplied at once.
+    random, seen = np.random.default_rng(8), spark.sparkContext.accumulator(0)
+    rows = [(f"s{k:02d}", 2000, random.integers(0, 2, 365).astype(float).tolist()) for k in range(20)]
+    bits = cut_lineage(daybits.day_bits(spark.createDataFrame(rows, "station string, year int, values array<double>")))
+
+    def look(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert dependence.dependence_components_of_days(bits.mapInPandas(look, bits.schema), 2).count() == 4 * 20
+    assert seen.value == 20
