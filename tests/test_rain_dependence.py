@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kestrel.operators import daybits, spectral
@@ -168,3 +170,26 @@ def test_days_are_dealt_once_for_all_products(spark):
 
     assert dependence.dependence_components_of_days(bits.mapInPandas(look, bits.schema), 2).count() == 4 * 20
     assert seen.value == 20
+
+
+def test_every_two_blocks_have_their_own_task(spark):
+    n_blocks, day = 6, [1.0] + [float("nan")] * 364
+    rows = [(f"s{k}", 1990 + k % 3, day) for k in range(120)]
+    bits = daybits.day_bits(spark.createDataFrame(rows, "station string, year int, values array<double>"))
+    tasks = daybits.compared(bits, n_blocks, lambda tiles: ({"task": [TaskContext.get().partitionId()], "tiles": [sum(1 for _ in tiles)]} for _ in range(1)), "task long, tiles long")
+    assert sorted(r.task for r in tasks.collect()) == list(range(n_blocks * (n_blocks + 1) // 2))
+
+
+def test_stations_without_a_shared_year_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(daybits, "TILE", 10)
+    # Made-up stations: the first twenty end before the others start.
+    stations = [{"station": f"s{k * 7 % 40:02}", "days": [{"year": 1950 + k // 20 * 30, "present": bytes([255] * 45 + [248]), "wet": bytes([128] + [0] * 45)}]} for k in range(40)]
+    table = pa.Table.from_pylist([row | {"block": 0, "low": 0, "high": 0} for row in stations], pa.schema(
+        {"station": pa.string(), "days": pa.list_(pa.struct({"year": pa.int32(), "present": pa.binary(), "wet": pa.binary()})), "block": pa.int32(), "low": pa.int32(), "high": pa.int32()}))
+    tiles = list(daybits._tiles(table, []))
+    assert len(tiles) == 6  # of 10
+    pairs = [tile.pairs() for tile in tiles]
+    year = {row["station"]: row["days"][0]["year"] for row in stations}
+    got = sorted((a, b) for p in pairs for a, b in zip(p["station_a"].to_pylist(), p["station_b"].to_pylist()))
+    assert got == [(a, b) for a in sorted(year) for b in sorted(year) if a < b and year[a] == year[b]]
+    assert {tuple(int(p[c][i]) for c in ("m", "n1", "n2", "l")) for p in pairs for i in range(len(p["m"]))} == {(365, 1, 1, 1)}
