@@ -7,15 +7,18 @@ do not depend on partitioning, task retries or executor loss.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Models of a sweep that are trained side by side. Each has many short jobs, which leave most cores idle when they run alone.
+MODELS_AT_ONCE = 3
 EXP_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -83,7 +86,7 @@ def assign_split(df: DataFrame, weights: Sequence[float], seed: int, key: str =
 
 
 def with_vector(df: DataFrame, features: str = "features") -> DataFrame:
-    return df.withColumn("fv", array_to_vector(F.col(features)))
+    return df if "fv" in df.columns else df.withColumn("fv", array_to_vector(F.col(features)))
 
 
 def train_boosted_trees(train: DataFrame, depth: int, rounds: int = 10, rate: float = 0.1, seed: int = 255):
@@ -94,7 +97,7 @@ def train_boosted_trees(train: DataFrame, depth: int, rounds: int = 10, rate: fl
 
 def train_random_forest(train: DataFrame, depth: int, trees: int = 10, seed: int = 255):
     est = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth,
-                                 impurity="gini", seed=seed)
+                                 impurity="gini", seed=seed, cacheNodeIds=True)
     return est.fit(with_vector(train))
 
 
@@ -118,23 +121,35 @@ def train_and_score(split_df: DataFrame, train_fn) -> tuple[object, DataFrame, f
     return model, error_rate(scored), seconds
 
 
-def depth_sweep(split_df: DataFrame, depths: Sequence[int], make_fn) -> DataFrame:
-    """Train and test error and training seconds for each depth.
+def depth_sweeps(split_df: DataFrame, sweeps: Mapping[str, tuple[Sequence[int], Callable]]) -> DataFrame:
+    """Train and test error and training seconds of each algorithm at each of its depths, given as ``(depths, make_fn)``.
 
-    The split input is persisted once (memory, spilling to disk) because each
-    depth reads it many times; it is rebuilt from lineage if an executor dies.
+    The split input is persisted once with its vectors (memory, spilling to disk) because each
+    model reads it many times; it is rebuilt from lineage if an executor dies. A few models are
+    trained at the same time, the deepest first, so the seconds of one include waiting for others.
     """
-    cached = split_df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = with_vector(split_df).drop("features").persist(StorageLevel.MEMORY_AND_DISK)
     spark = split_df.sparkSession
-    parts = []
+    models = [(name, int(depth), make_fn) for name, (depths, make_fn) in sweeps.items() for depth in depths]
+
+    def train(model: tuple) -> list[tuple]:
+        name, depth, make_fn = model
+        _, errors, seconds = train_and_score(cached, lambda t: make_fn(t, depth))
+        return [(name, depth, r["split"], int(r["n_rows"]), float(r["error"]), float(seconds)) for r in errors.collect()]
+
+    pool = ThreadPool(MODELS_AT_ONCE)
     try:
-        for depth in depths:
-            _, errors, seconds = train_and_score(cached, lambda t, d=depth: make_fn(t, d))
-            for r in errors.collect():
-                parts.append((int(depth), r["split"], int(r["n_rows"]), float(r["error"]), float(seconds)))
+        deepest_first = sorted(models, key=lambda model: -model[1])
+        parts = [row for rows in pool.map(inheritable_thread_target(spark)(train), deepest_first, 1) for row in rows]
     finally:
+        pool.terminate()
         cached.unpersist()
-    return spark.createDataFrame(parts, "depth int, split string, n_rows bigint, error double, seconds double")
+    return spark.createDataFrame(sorted(parts), "algorithm string, depth int, split string, n_rows bigint, error double, seconds double")
+
+
+def depth_sweep(split_df: DataFrame, depths: Sequence[int], make_fn) -> DataFrame:
+    """The same for one algorithm."""
+    return depth_sweeps(split_df, {"": (depths, make_fn)}).drop("algorithm")
 
 
 def save_model(model, path: str, describe: bool = True) -> str:

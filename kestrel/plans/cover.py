@@ -169,9 +169,8 @@ def particle_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def particle_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test error of boosted trees and random forests for each depth, on all events and one split."""
     rows = C.assign_split(particle_ingest(spark, data_dir), (0.7, 0.3), SEED)
-    boosted = C.depth_sweep(rows, (1, 3, 6, 10), lambda t, d: C.train_boosted_trees(t, d, 10, 0.1, SEED))
-    forest = C.depth_sweep(rows, (1, 3, 6, 10, 15, 20), lambda t, d: C.train_random_forest(t, d, 10, SEED))
-    return boosted.select(F.lit("boosted").alias("algorithm"), "*").unionByName(forest.select(F.lit("forest").alias("algorithm"), "*"))
+    return C.depth_sweeps(rows, {"boosted": ((1, 3, 6, 10), lambda t, d: C.train_boosted_trees(t, d, 10, 0.1, SEED)),
+                                 "forest": (FOREST_DEPTHS, lambda t, d: C.train_random_forest(t, d, 10, SEED))})
 
 
 # ---- reference SQL (DuckDB) ----------------------------------------------------

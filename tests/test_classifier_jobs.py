@@ -1,8 +1,11 @@
 """The intrusion and cover type jobs: counts that add up, splits without shared records, and fewer errors than the commonest answer."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators import classify
 from kestrel.plans import connections, cover, intrusions
 
 
@@ -57,3 +60,16 @@ def test_boosted_cover_model(spark, sf01, tmp_path):
     stored = cover.cover_model_store(spark, sf01, str(tmp_path / "model")).collect()
     assert {r.line_id: r.prediction for r in stored} == {r.line_id: r.prediction for r in predicted}
     assert all(r.prediction == r.reloaded_prediction for r in stored)
+
+
+def test_models_of_a_sweep_are_trained_side_by_side(spark):
+    rows = spark.range(200).select(F.col("id").alias("line_id"), (F.col("id") % 2).cast("double").alias("label"), F.array((F.col("id") % 2).cast("double")).alias("features"))
+    both_started = Barrier(2, timeout=60)
+
+    def make(train, depth):
+        both_started.wait()
+        return classify.train_random_forest(train, depth, 2)
+
+    got = classify.depth_sweep(classify.assign_split(rows, (0.7, 0.3), 1), (1, 2), make).collect()
+    assert [(r.depth, r.split, r.error) for r in got] == [(1, "test", 0.0), (1, "train", 0.0), (2, "test", 0.0), (2, "train", 0.0)]
+    assert all(got[k].n_rows + got[k + 1].n_rows == 200 for k in (0, 2))
